@@ -84,27 +84,35 @@ def knn_by_value(train: DataFrame, rows: DataFrame, feature: str, label: str, ke
 
 
 def lsh_bucket_vote(train: DataFrame, test: DataFrame, features: str, label: str, key: str,
-                    bucket_length: float, tables: int = 4, seed: int = 42) -> DataFrame:
+                    bucket_length: float, bands: int = 4, rows_per_band: int = 3,
+                    seed: int = 42) -> DataFrame:
     """Approximate neighbour vote: ``test`` with ``prediction`` and ``neighbours``.
 
     ``features`` is a vector column of scaled features and ``key`` a unique key of the
-    test rows. Each test row takes the label with the largest count among training
-    rows sharing any of its ``tables`` buckets (ties to the smallest label); a row with
-    no such neighbour gets NULL. The bucket tally is broadcast when small (checked),
-    otherwise joined with a shuffle that adaptive execution splits where skewed.
+    test rows. Each of ``bands`` bucket keys joins ``rows_per_band`` random-projection
+    hashes (points must agree on all of them), so buckets stay local; a test row
+    votes with the label counts of the training rows sharing any of its buckets (ties
+    to the smallest label), and a row with no such neighbour gets NULL. The bucket
+    tally is broadcast when small (checked), otherwise joined with a shuffle that
+    adaptive execution splits where skewed.
     """
     lsh = BucketedRandomProjectionLSH(inputCol=features, outputCol="_hashes", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed).fit(train)
+                                      numHashTables=bands * rows_per_band, seed=seed).fit(train)
 
     def buckets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         hashed = lsh.transform(df.select(*cols, features))
-        flat = hashed.select(*cols, F.posexplode("_hashes").alias("_table", "_h"))
-        return flat.select(*cols, "_table", vector_to_array("_h")[0].alias("_bucket"))
-
-    votes = buckets(train, [label]).groupBy("_table", "_bucket", label).agg(F.count(F.lit(1)).alias("_n"))
+        values = F.transform("_hashes", lambda v: vector_to_array(v)[0])
+        keys = F.array(*[F.struct(F.lit(b).alias("_band"),
+                                  F.xxhash64(*[F.element_at(values, b + j * bands + 1)
+                                               for j in range(rows_per_band)]).alias("_bucket"))
+                         for b in range(bands)])
+        return hashed.select(*cols, F.inline(keys))
+
+    votes = (buckets(train, [label]).groupBy("_band", "_bucket", label)
+             .agg(F.count(F.lit(1)).alias("_n")))
     small = bounded_local(votes)
     votes = F.broadcast(small) if small is not None else votes
-    tally = (buckets(test, [key]).join(votes, ["_table", "_bucket"])
+    tally = (buckets(test, [key]).join(votes, ["_band", "_bucket"])
              .groupBy(key, label).agg(F.sum("_n").alias("_votes")))
     best = tally.groupBy(key).agg(
         F.max(F.struct(F.col("_votes"), (-F.col(label)).alias("_neg"))).alias("_best"),

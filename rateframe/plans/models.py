@@ -472,8 +472,8 @@ def fenced_model_suite(spark: SparkSession, data_dir: str, output: str | None =
 NEIGHBOUR_FEATURES = ["low_confidence_limit", "high_confidence_limit", "sample_size", "year_start"]
 
 
-def approximate_rate_neighbours(spark: SparkSession, data_dir: str, bucket_length: float = 0.02,
-                                tables: int = 4) -> DataFrame:
+def approximate_rate_neighbours(spark: SparkSession, data_dir: str, bucket_length: float = 0.05,
+                                bands: int = 4, rows_per_band: int = 3) -> DataFrame:
     """Approximate neighbour vote of the rate band over scaled continuous features.
 
     Scored records (rate and both limits present) are split 80/20 by a seeded hash of
@@ -495,6 +495,7 @@ def approximate_rate_neighbours(spark: SparkSession, data_dir: str, bucket_lengt
     scaled = keyed_split(scaled.select("record_id", "band_code", "features"), "record_id", 20, SEED)
     scaled = materialize(scaled, run_folder(spark, "neighbour_rows"))
     train, test = scaled.where(F.col("split") == "train"), scaled.where(F.col("split") == "test")
-    voted = lsh_bucket_vote(train, test, "features", "band_code", "record_id", bucket_length, tables, SEED)
+    voted = lsh_bucket_vote(train, test, "features", "band_code", "record_id", bucket_length, bands,
+                            rows_per_band, SEED)
     return voted.select("record_id", F.col("band_code").alias("actual_band_code"),
                         F.col("prediction").alias("predicted_band_code"), "neighbours")

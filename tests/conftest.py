@@ -65,31 +65,43 @@ def duck(data_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-def _norm(v, digits):
+def _flat(v):
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_flat(x) for x in v)
     if hasattr(v, "toArray"):
-        return tuple(_norm(float(x), digits) for x in v.toArray())
+        return tuple(float(x) for x in v.toArray())
     return v
 
 
-def canon(rows, digits: int = 6):
-    """Order-insensitive comparable form of result rows (floats rounded)."""
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def _sort_key(row, digits=4):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = "nan" if math.isnan(x) else round(x, digits)
+        out.append((x is None, str(type(x)), str(x)))
+    return tuple(out)
 
 
-def assert_same_rows(spark_df, duck_rows, digits: int = 6):
-    got = canon([tuple(r) for r in spark_df.collect()], digits)
-    want = canon(duck_rows, digits)
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, duck_rows, rel: float = 1e-9):
+    """Order-insensitive equality of result rows; floats compared with a tolerance."""
+    got = sorted((tuple(_flat(v) for v in r) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((tuple(_flat(v) for v in r) for r in duck_rows), key=_sort_key)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w, rel), f"{g} != {w}"

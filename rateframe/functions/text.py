@@ -47,9 +47,11 @@ def scrub(c: str | Column) -> Column:
 def contains_any(cols: list[str], keywords: list[str]) -> Column:
     """True when any column holds any keyword as a literal, case-sensitive substring.
 
-    A NULL column does not veto a match in another; no match anywhere gives false.
+    A NULL column does not veto a match in another (``NULL OR TRUE`` is true); with no
+    match the result is false or NULL, which a filter drops alike. Kept free of
+    ``coalesce`` so the ``StringContains`` terms can be pushed into the Parquet scan.
     """
-    terms = [F.coalesce(F.col(c).contains(k), F.lit(False)) for c in cols for k in keywords]
+    terms = [F.col(c).contains(k) for c in cols for k in keywords]
     out = terms[0]
     for t in terms[1:]:
         out = out | t

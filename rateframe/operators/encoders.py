@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,17 +61,15 @@ def one_hot_arrays(df: DataFrame, cols: Sequence[str], out: str = "features") ->
     """Append ``out``: indicators of each column's frequency code, last code dropped.
 
     A column with n distinct values gives n-1 positions; the blocks are concatenated
-    in column order as ``array<double>``.
+    in column order as ``array<double>``. The indicators are plain comparisons with
+    the code, so any text (the empty string included) can be a level.
     """
     codes = [f"_{c}_code" for c in cols]
-    vecs = [f"_{c}_vec" for c in cols]
-    model = Pipeline(stages=[
-        frequency_indexer(cols, codes, "error"),
-        OneHotEncoder(inputCols=codes, outputCols=vecs, dropLast=True),
-        VectorAssembler(inputCols=vecs, outputCol="_vec"),
-    ]).fit(df)
-    scored = model.transform(df)
-    return scored.withColumn(out, vector_to_array("_vec")).drop(*codes, *vecs, "_vec")
+    indexer = frequency_indexer(cols, codes, "keep").fit(df)
+    parts = []
+    for code, labels in zip(codes, indexer.labelsArray):
+        parts += [(F.col(code) == i).cast("double") for i in range(len(labels) - 1)]
+    return indexer.transform(df).withColumn(out, F.array(*parts)).drop(*codes)
 
 
 def scaled_code_features(df: DataFrame, cols: Sequence[str], out: str = "features",

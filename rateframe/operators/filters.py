@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateframe.functions.numeric import present
@@ -85,6 +85,18 @@ def deduplicate(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame
     return df.dropDuplicates(list(subset)) if subset is not None else df.dropDuplicates()
 
 
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` where rows sharing a key are identical copies.
+
+    A keyed ``row_number`` (hash shuffle on the key, sort within each partition) keeps
+    wide rows as they are; ``dropDuplicates([key])`` would instead buffer a ``first``
+    of every other column in a sort-based aggregate, which is slower on wide text.
+    Keys are unique up to copies, so no group is large.
+    """
+    order = Window.partitionBy(key).orderBy(F.col(key))
+    return df.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def tukey_bounds(df: DataFrame, col: str, k: float = 1.5) -> tuple[float, float] | None:
     """Closed Tukey fence ``[q1 - k*iqr, q3 + k*iqr]`` from exact interpolated quartiles.
 

@@ -20,6 +20,10 @@ from rateframe.plans import recipes, sql_text
 from rateframe.sources.tables import survey_rates
 
 SCATTER_CAP = 500
+# Columns the scoring jobs read; re-delivered copies are identical, so a distinct over
+# them keeps one row per record.
+SCORED_COLUMNS = ["record_id", "year_start", "data_value", "low_confidence_limit", "high_confidence_limit",
+                  "sample_size", "education", "stratification_category1"]
 
 
 def scored_rows(raw: DataFrame) -> DataFrame:
@@ -27,12 +31,12 @@ def scored_rows(raw: DataFrame) -> DataFrame:
 
     Adds ``actual`` (the rate), ``predicted`` (the interval midpoint), ``actual_band``
     and ``predicted_band`` (band of the lower limit). Re-delivered copies are identical,
-    so one row per record_id stands for them.
+    so one row per record_id stands for them. Only ``SCORED_COLUMNS`` are kept.
     """
     valid = raw.where(present("data_value") & present("low_confidence_limit")
                       & present("high_confidence_limit")
                       & (F.col("data_value") >= 0) & (F.col("data_value") <= 100))
-    one = valid.dropDuplicates(["record_id"])
+    one = valid.select(*SCORED_COLUMNS).distinct()
     return one.withColumns({
         "actual": F.col("data_value"),
         "predicted": (F.col("low_confidence_limit") + F.col("high_confidence_limit")) / 2,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,9 +161,8 @@ SELECT record_id, CASE WHEN pos <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS
 def assembled_app_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency codes of the four strata, min-max scaled, as the app model's feature list."""
     cleaned = recipes.clean_app(survey_rates(spark, data_dir))
-    scored, _ = encoders.scaled_code_features(cleaned, APP_CODE_COLUMNS, "_features")
-    return scored.select(*APP_CODE_COLUMNS, "obesity_rate",
-                         vector_to_array("_features").alias("features"))
+    scored = encoders.scaled_frequency_codes(cleaned, APP_CODE_COLUMNS, "features")
+    return scored.select(*APP_CODE_COLUMNS, "obesity_rate", "features")
 
 
 ASSEMBLED_APP_FEATURES_SQL = f"""

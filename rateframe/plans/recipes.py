@@ -10,6 +10,10 @@ before normalising text, so rows differing only in case or padding both survive.
 * ``clean_fenced``: the batch cleaning; ``clean_app`` plus a per-state fence around
   the median.
 
+Where a recipe reads its reduced rows twice (statistics, then the rows) it cuts the
+lineage with ``DataFrame.checkpoint()``, which writes to the session's checkpoint
+folder; set ``spark.checkpoint.dir`` to a shared folder on a cluster.
+
 With ``with_key=True`` a ``row_key`` column is added: an MD5 of the row's values
 before text normalisation. Rows are unique at that point, so the key identifies a
 cleaned row stably across runs and partitionings; seeded splits use it.
@@ -75,9 +79,12 @@ def clean_fenced(raw: DataFrame, exact: bool = False, k: float = 1.5,
                  with_key: bool = False) -> DataFrame:
     """The batch cleaning: ``clean_app`` plus the per-state median fence.
 
-    Quartiles are approximate (rank error at most n/10000) unless ``exact``.
+    Quartiles are approximate (rank error at most n/10000) unless ``exact``. The
+    cleaned rows feed both the fence statistics and the fenced rows, so they are
+    checkpointed once (the release is scanned and de-duplicated a single time).
     """
-    return filter_group_fence(clean_app(raw, with_key), ["state"], "obesity_rate", k, exact)
+    cleaned = clean_app(raw, with_key).checkpoint()
+    return filter_group_fence(cleaned, ["state"], "obesity_rate", k, exact)
 
 
 def education_rows(raw: DataFrame) -> DataFrame:
@@ -91,8 +98,12 @@ def education_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_education(raw: DataFrame, k: float = 1.5, with_key: bool = False) -> DataFrame:
-    """Education-focused cleaning with the global Tukey fence on the rate."""
-    df = filter_tukey(education_rows(raw), "obesity_rate", k)
+    """Education-focused cleaning with the global Tukey fence on the rate.
+
+    The de-duplicated education rows feed both the quartiles and the fenced rows, so
+    they are checkpointed once (the release is scanned a single time).
+    """
+    df = filter_tukey(education_rows(raw).checkpoint(), "obesity_rate", k)
     if with_key:
         df = df.withColumn(ROW_KEY, content_key(EDUCATION_COLUMNS))
     return df.withColumns({"state": normalize("state"),

@@ -8,15 +8,16 @@ the same revisions leaves the table unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rateframe.operators import revisions as rev
+from rateframe.operators.filters import one_per_key
 from rateframe.operators.validation import classify_rows, conformance_issues
 from rateframe.plans import recipes, sql_text
 from rateframe.plans.cleaning import summarize_states
 from rateframe.sources.tables import rate_revisions, survey_locations, survey_questions, survey_rates
-from rateframe.sources.workspace import materialize, output_folder, run_folder
+from rateframe.sources.workspace import output_folder, run_folder
 
 INGEST_COLUMNS = ["record_id", "year_start", "year_end", "location_id", "location_desc", "question_id",
                   "topic", "question", "data_value", "stratification_category_id1", "stratification_id1"]
@@ -30,26 +31,30 @@ PARTITION_COLUMN = "year_start"
 def ingest_release_validated(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate a release against its catalogues and value rules; keep one row per record.
 
-    Reads survey_rates under its declared schema (a type mismatch fails the job).
-    Writes under ``output``: ``quarantine`` (bad rows and the first rule each breaks),
-    ``table`` (good rows, all raw columns, partitioned by year_start) and ``counts``
-    (rows read, kept, collapsed and quarantined). Returns the stored good rows.
+    Reads survey_rates under its declared schema (a type mismatch fails the job). One
+    write, partitioned by ``status`` and ``year_start``, stores under
+    ``<output>/release``: ``status=good`` holds the good rows (all raw columns, one per
+    record; readable as a table partitioned by year_start) and ``status=quarantine``
+    the bad rows with ``reason``, their first broken rule. ``<output>/counts`` holds
+    rows read, kept, collapsed and quarantined; the first three are observed while
+    the rows are written, so the release is scanned once. Returns the stored good rows.
     """
     folder = output_folder(spark, "ingest_release_validated", output)
     raw = survey_rates(spark, data_dir)
-    classified = materialize(classify_rows(raw, survey_locations(spark, data_dir),
-                                           survey_questions(spark, data_dir)), f"{folder}/classified")
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    good = classified.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["record_id"])
-    good.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{folder}/table")
-    stored = spark.read.parquet(f"{folder}/table")
-    counts = classified.agg(F.count(F.lit(1)).alias("read"),
-                            F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-                            F.count_if(F.col("reason").isNull()).alias("good"))
-    kept = stored.agg(F.count(F.lit(1)).alias("kept"))
-    (counts.join(kept, how="inner")
-           .select("read", "kept", (F.col("good") - F.col("kept")).alias("collapsed"), "quarantined")
-           .write.mode("overwrite").parquet(f"{folder}/counts"))
+    classified = classify_rows(raw, survey_locations(spark, data_dir), survey_questions(spark, data_dir))
+    seen = Observation("ingest")
+    observed = classified.observe(seen, F.count(F.lit(1)).alias("read"),
+                                  F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
+                                  F.count_if(F.col("reason").isNull()).alias("good"))
+    status = F.when(F.col("reason").isNull(), "good").otherwise("quarantine")
+    (one_per_key(observed, "record_id").withColumn("status", status)
+        .write.mode("overwrite").partitionBy("status", PARTITION_COLUMN).parquet(f"{folder}/release"))
+    counts = seen.get
+    stored = spark.read.parquet(f"{folder}/release/status=good")
+    kept = stored.count()
+    spark.createDataFrame([(counts["read"], kept, counts["good"] - kept, counts["quarantined"])],
+                          "read long, kept long, collapsed long, quarantined long"
+                          ).write.mode("overwrite").parquet(f"{folder}/counts")
     return stored.select(*INGEST_COLUMNS)
 
 
@@ -64,9 +69,13 @@ WHERE year_start IS NOT NULL AND year_end IS NOT NULL AND year_end >= year_start
 """
 
 
+CONFORMANCE_COLUMNS = ["record_id", "location_id", "location_abbr", "location_desc", "question_id", "class",
+                       "topic", "question"]
+
+
 def catalogue_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose copied place or question fields differ from the catalogues."""
-    records = survey_rates(spark, data_dir).dropDuplicates(["record_id"])
+    records = survey_rates(spark, data_dir).select(*CONFORMANCE_COLUMNS).distinct()
     places = conformance_issues(records, survey_locations(spark, data_dir), "location_id",
                                 ["location_abbr", "location_desc"])
     questions = conformance_issues(records, survey_questions(spark, data_dir), "question_id",
@@ -170,7 +179,7 @@ def apply_rate_revisions(spark: SparkSession, data_dir: str, output: str | None
     ``<output>/quarantine``.
     """
     folder = output_folder(spark, "apply_rate_revisions", output)
-    store_records(survey_rates(spark, data_dir).dropDuplicates(["record_id"]), f"{folder}/table")
+    store_records(one_per_key(survey_rates(spark, data_dir), "record_id"), f"{folder}/table")
     merge_revisions(spark, f"{folder}/table", rate_revisions(spark, data_dir), f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/table").select(*APPLIED_COLUMNS)
 
@@ -192,7 +201,7 @@ WHERE l.action IS NULL OR l.action <> 'retract'
 
 def revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record with the latest revisions applied (all raw columns)."""
-    records = survey_rates(spark, data_dir).dropDuplicates(["record_id"])
+    records = one_per_key(survey_rates(spark, data_dir), "record_id")
     return rev.apply_latest(records, rev.latest_valid(_classified(spark, data_dir)))
 
 

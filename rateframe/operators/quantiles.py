@@ -72,9 +72,16 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     ``percentile_disc`` does; a list gives one method per probability. Missing values
     (NULL, NaN) are ignored. All statistics come from one histogram pass.
     """
+    return quantiles_from_histogram(value_histogram(df, value, groups), value, probs, groups, names, method)
+
+
+def quantiles_from_histogram(hist: DataFrame, value: str, probs: Sequence[float],
+                             groups: Sequence[str] = (), names: Sequence[str] | None = None,
+                             method: str | Sequence[str] = "linear") -> DataFrame:
+    """``exact_quantiles`` over an existing ``value_histogram``."""
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
     methods = [method] * len(probs) if isinstance(method, str) else list(method)
-    ranked = ranked_histogram(value_histogram(df, value, groups), value, groups)
+    ranked = ranked_histogram(hist, value, groups)
     aggs: list[Column] = [F.max(_TOTAL).alias("rows")]
     finals: list[Column] = []
     for i, (p, name, how) in enumerate(zip(probs, names, methods)):

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rateframe.functions.numeric import present
-from rateframe.operators.quantiles import exact_quantiles, scalar_row
+from rateframe.operators.quantiles import (_N, exact_quantiles, quantiles_from_histogram, scalar_row,
+                                           value_histogram)
 
 _FLOATS = (T.DoubleType, T.FloatType)
 
@@ -69,26 +70,33 @@ def unpivot_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per numeric column: count, mean, sample stddev, min, interpolated quartiles, max.
 
-    The columns are unpivoted to (column_name, value) so one grouped aggregation and
-    one value histogram serve all of them. Columns without values keep a row of NULLs.
+    The columns are unpivoted to (column_name, value) and reduced to one value
+    histogram; every statistic is read off that histogram (the deviation in two
+    passes over it, around the mean), so the table is scanned once however many
+    columns are described. Columns without values keep a row of NULLs.
     """
     if cols is None:
         cols = [f.name for f in df.schema.fields
                 if isinstance(f.dataType, (T.NumericType,)) and not isinstance(f.dataType, T.DecimalType)]
-    long = unpivot_numeric(df, cols)
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
-    quarts = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["column_name"],
-                             names=["p25", "p50", "p75"]).drop("rows")
+    hist = value_histogram(unpivot_numeric(df, cols), "value", ["column_name"])
+    n, v = F.col(_N), F.col("value")
+    first = hist.groupBy("column_name").agg(
+        F.sum(n).alias("count"), (F.sum(v * n) / F.sum(n)).alias("mean"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    spread = (hist.join(first.select("column_name", F.col("mean").alias("_m")), "column_name")
+                  .groupBy("column_name")
+                  .agg(F.sum(n * (v - F.col("_m")) * (v - F.col("_m"))).alias("_ss")))
+    quarts = quantiles_from_histogram(hist, "value", [0.25, 0.5, 0.75], ["column_name"],
+                                      ["p25", "p50", "p75"]).drop("rows")
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
                                             "column_name string, _pos int")
-    out = (names.join(F.broadcast(moments), "column_name", "left")
+    out = (names.join(F.broadcast(first), "column_name", "left")
+                .join(F.broadcast(spread), "column_name", "left")
                 .join(F.broadcast(quarts), "column_name", "left"))
+    stddev = F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1)))
     return out.orderBy("_pos").select(
         "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-        "mean", "stddev", "min", "p25", "p50", "p75", "max")
+        "mean", stddev.alias("stddev"), "min", "p25", "p50", "p75", "max")
 
 
 def group_means(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:

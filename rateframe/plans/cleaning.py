@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rateframe.functions.hashing import seeded_bucket
 from rateframe.functions.text import normalize, scrub
 from rateframe.operators import filters
-from rateframe.operators.fences import filter_group_fence, group_fence_stats
+from rateframe.operators.fences import group_fence_stats
 from rateframe.operators.quantiles import group_summary
 from rateframe.operators.stats import profile_missing
 from rateframe.plans import recipes, sql_text
@@ -216,8 +216,7 @@ FROM s
 
 def state_fence_filter_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-cleaned rows inside their state's exact median fence."""
-    cleaned = recipes.clean_app(survey_rates(spark, data_dir))
-    return filter_group_fence(cleaned, ["state"], "obesity_rate", exact=True)
+    return recipes.clean_fenced(survey_rates(spark, data_dir), exact=True)
 
 
 STATE_FENCE_FILTER_EXACT_SQL = f"""

@@ -483,8 +483,10 @@ def approximate_rate_neighbours(spark: SparkSession, data_dir: str, bucket_lengt
     """
     scored = scored_rows(survey_rates(spark, data_dir)).where(
         present("sample_size") & F.col("year_start").isNotNull())
-    scored = scored.withColumn("band_code", F.array_position(
-        F.array(*[F.lit(b) for b in BAND_NAMES]), F.col("actual_band")).cast("int") - 1)
+    band_code = F.array_position(F.array(*[F.lit(b) for b in BAND_NAMES]), F.col("actual_band")).cast("int") - 1
+    scored = scored.select("record_id", *NEIGHBOUR_FEATURES, band_code.alias("band_code"))
+    scored = keyed_split(scored, "record_id", 20, SEED)
+    scored = materialize(scored, run_folder(spark, "neighbour_rows"))
     mm = scalar_row(scored.agg(*[F.min(c).alias(f"lo_{c}") for c in NEIGHBOUR_FEATURES],
                                *[F.max(c).alias(f"hi_{c}") for c in NEIGHBOUR_FEATURES]))
     scaled = scored.withColumns({
@@ -492,8 +494,6 @@ def approximate_rate_neighbours(spark: SparkSession, data_dir: str, bucket_lengt
                     else (F.col(c) - F.lit(mm[f"lo_{c}"])) / F.lit(float(mm[f"hi_{c}"] - mm[f"lo_{c}"])))
         for c in NEIGHBOUR_FEATURES})
     scaled = assemble(scaled, [f"_s_{c}" for c in NEIGHBOUR_FEATURES], "features")
-    scaled = keyed_split(scaled.select("record_id", "band_code", "features"), "record_id", 20, SEED)
-    scaled = materialize(scaled, run_folder(spark, "neighbour_rows"))
     train, test = scaled.where(F.col("split") == "train"), scaled.where(F.col("split") == "test")
     voted = lsh_bucket_vote(train, test, "features", "band_code", "record_id", bucket_length, bands,
                             rows_per_band, SEED)

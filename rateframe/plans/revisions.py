@@ -17,7 +17,7 @@ from rateframe.operators.validation import classify_rows, conformance_issues
 from rateframe.plans import recipes, sql_text
 from rateframe.plans.cleaning import summarize_states
 from rateframe.sources.tables import rate_revisions, survey_locations, survey_questions, survey_rates
-from rateframe.sources.workspace import output_folder, run_folder
+from rateframe.sources.workspace import output_folder
 
 INGEST_COLUMNS = ["record_id", "year_start", "year_end", "location_id", "location_desc", "question_id",
                   "topic", "question", "data_value", "stratification_category_id1", "stratification_id1"]
@@ -158,11 +158,11 @@ def merge_revisions(spark: SparkSession, table: str, revisions: DataFrame, quara
     for (value,) in touched:
         term = F.col(partition_column).eqNullSafe(F.lit(value))
         in_touched = term if in_touched is None else in_touched | term
-    staged = run_folder(spark, "merge_revisions")
-    rev.apply_latest(stored.where(in_touched), latest).write.parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(partition_column).parquet(table))
+    # Dynamic partition overwrite writes the new files to a staging folder and swaps
+    # the touched partitions in at commit, so the table can be read while it is written.
+    (rev.apply_latest(stored.where(in_touched), latest).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column).parquet(table))
 
 
 def store_records(records: DataFrame, table: str, partition_column: str = PARTITION_COLUMN) -> None:

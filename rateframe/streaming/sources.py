@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rateframe.sources.workspace import run_folder
-
 BUCKET = "_bucket"
 
 
@@ -41,9 +39,10 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
     with the greatest ``order`` values.
 
     The table is partitioned by a hash bucket of the key; only buckets that receive
-    updates are rewritten (dynamic partition overwrite, staged through the shared
-    folder). Keeping the greatest row is associative, commutative and idempotent, so
-    replaying a micro-batch, re-sent rows and late rows change nothing.
+    updates are rewritten (dynamic partition overwrite, which swaps the new files in at
+    commit, so the table may be read while it is written). Keeping the greatest row is
+    associative, commutative and idempotent, so replaying a micro-batch, re-sent rows
+    and late rows change nothing.
     """
     cols = [c for c in updates.columns if c != BUCKET]
     updates = updates.select(*cols).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
@@ -57,8 +56,6 @@ def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
     others = [c for c in cols if c != key and c not in order]
     best = combined.groupBy(key).agg(F.max(F.struct(*order, *others, BUCKET)).alias("_best"))
     merged = best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [*order, *others, BUCKET]])
-    staged = run_folder(spark, "upsert")
-    merged.select(*cols, BUCKET).write.parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite")
-          .option("partitionOverwriteMode", "dynamic")
-          .partitionBy(BUCKET).parquet(table))
+    (merged.select(*cols, BUCKET).write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(BUCKET).parquet(table))

@@ -8,8 +8,9 @@ the same revisions leaves the table unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from rateframe.operators import revisions as rev
 from rateframe.operators.filters import one_per_key
@@ -36,28 +37,33 @@ def ingest_release_validated(spark: SparkSession, data_dir: str, output: str | N
     ``<output>/release``: ``status=good`` holds the good rows (all raw columns, one per
     record; readable as a table partitioned by year_start) and ``status=quarantine``
     the bad rows with ``reason``, their first broken rule. ``<output>/counts`` holds
-    rows read, kept, collapsed and quarantined; the first three are observed while
-    the rows are written, so the release is scanned once. Returns the stored good rows.
+    rows read, kept, collapsed (re-delivered copies) and quarantined, taken from the
+    Parquet footers of the input and the written tables, so the release is scanned
+    once. Returns the stored good rows.
     """
     folder = output_folder(spark, "ingest_release_validated", output)
     raw = survey_rates(spark, data_dir)
     classified = classify_rows(raw, survey_locations(spark, data_dir), survey_questions(spark, data_dir))
-    seen = Observation("ingest")
-    observed = classified.observe(seen, F.count(F.lit(1)).alias("read"),
-                                  F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-                                  F.count_if(F.col("reason").isNull()).alias("good"))
     status = F.when(F.col("reason").isNull(), "good").otherwise("quarantine")
-    (one_per_key(observed, "record_id").withColumn("status", status)
+    (one_per_key(classified, "record_id").withColumn("status", status)
         .write.mode("overwrite").partitionBy("status", PARTITION_COLUMN).parquet(f"{folder}/release"))
-    counts = seen.get
     stored = spark.read.parquet(f"{folder}/release/status=good")
+    read = raw.count()
     kept = stored.count()
-    spark.createDataFrame([(counts["read"], kept, counts["good"] - kept, counts["quarantined"])],
+    quarantined = _count_or_zero(spark, f"{folder}/release/status=quarantine")
+    spark.createDataFrame([(read, kept, read - kept - quarantined, quarantined)],
                           "read long, kept long, collapsed long, quarantined long"
                           ).write.mode("overwrite").parquet(f"{folder}/counts")
     return stored.select(*INGEST_COLUMNS)
 
 
+def _count_or_zero(spark: SparkSession, path: str) -> int:
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException:
+        return 0
+
+
 INGEST_RELEASE_VALIDATED_SQL = """
 SELECT DISTINCT ON (record_id) record_id, year_start, year_end, location_id, location_desc, question_id, topic,
        question, data_value, stratification_category_id1, stratification_id1

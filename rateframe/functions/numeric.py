@@ -20,13 +20,3 @@ def present(c: str | Column) -> Column:
     """Neither NULL nor NaN."""
     x = _col(c)
     return x.isNotNull() & ~F.isnan(x)
-
-
-def nan_to_null(c: str | Column) -> Column:
-    x = _col(c)
-    return F.when(~F.isnan(x), x)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``, NULL when ``den`` is zero (never raises under ANSI mode)."""
-    return F.try_divide(num, den)

@@ -11,9 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import MinMaxScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,23 +124,6 @@ def scaled_frequency_codes(df: DataFrame, cols: Sequence[str], out: str = "featu
     return df.withColumn(out, F.array(*[p.cast("double") for p in parts]))
 
 
-def scaled_code_features(df: DataFrame, cols: Sequence[str], out: str = "features",
-                         fit_on: DataFrame | None = None) -> tuple[DataFrame, PipelineModel]:
-    """Frequency codes of ``cols`` (unseen and NULL to n), min-max scaled to [0, 1].
-
-    The stages are fitted on ``fit_on`` (default ``df``) and applied to ``df``.
-    A constant code column scales to 0.5. Returns the rows with ``out`` (a vector)
-    and the fitted pipeline.
-    """
-    codes = [f"_{c}_code" for c in cols]
-    model = Pipeline(stages=[
-        frequency_indexer(cols, codes, "keep"),
-        VectorAssembler(inputCols=codes, outputCol="_raw"),
-        MinMaxScaler(inputCol="_raw", outputCol=out),
-    ]).fit(fit_on if fit_on is not None else df)
-    return model.transform(df).drop(*codes, "_raw"), model
-
-
 def zscore(df: DataFrame, col: str, out: str = "z") -> DataFrame:
     """``(x - mean) / population sd``, or 0 when the deviation is 0."""
     s = scalar_row(df.where(present(col)).agg(F.avg(col).alias("m"), F.stddev_pop(col).alias("sd")))
@@ -180,14 +161,6 @@ def equal_width_codes(df: DataFrame, col: str, bins: int = 3, out: str = "band_c
     return df.withColumn(out, F.when(present(col), code.cast("int")))
 
 
-def equal_width_edges(df: DataFrame, col: str, bins: int = 3) -> list[float] | None:
-    s = scalar_row(df.where(present(col)).agg(F.min(col).alias("lo"), F.max(col).alias("hi")))
-    if s["lo"] is None:
-        return None
-    lo, hi = float(s["lo"]), float(s["hi"])
-    return [lo + i * (hi - lo) / bins for i in range(1, bins)]
-
-
 def median_label(df: DataFrame, col: str, out: str = "label") -> DataFrame:
     """1 when the value is strictly above the whole column's exact median, else 0."""
     m = scalar_row(exact_quantiles(df, col, [0.5], names=["m"]))["m"]

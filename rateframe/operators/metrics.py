@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateframe.operators.quantiles import scalar_row
 from rateframe.operators.stats import pivot_to_long
 
 CLASSIFICATION_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
@@ -149,7 +148,3 @@ def silhouette_1d(df: DataFrame, value: str, cluster: str) -> DataFrame:
     out = df.agg(F.avg(s).alias("silhouette"))
     return out.select("silhouette", F.lit(len(moments)).cast("int").alias("clusters"),
                       F.lit(rows).cast("long").alias("rows"))
-
-
-def scalar_metric(df: DataFrame, name: str):
-    return scalar_row(df)[name]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateframe.functions.labels import EDUCATION_LEVELS, band_name, level_rank, threshold_label
+from rateframe.functions.numeric import present
 from rateframe.operators import stats
 from rateframe.operators.quantiles import approx_quantiles, exact_quantiles
 from rateframe.plans import recipes, sql_text
@@ -261,3 +262,46 @@ SELECT CAST(row_number() OVER (ORDER BY obesity_rate DESC NULLS LAST, year ASC N
 FROM ({sql_text.CLEAN_APP})
 ORDER BY position LIMIT 20
 """
+
+
+def stratum_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean published rate per year for every stratum kind and label, on a dense grid.
+
+    Records with a rate from 0 to 100 and a start year count once each (re-delivered
+    copies are identical). Every observed (kind, label) pair gets every observed
+    year; a cell without records has rows 0 and a NULL mean. The grid comes from a
+    ``pivot`` over the observed years, not from pairing rows.
+    """
+    raw = survey_rates(spark, data_dir)
+    valid = (raw.where(present("data_value") & (F.col("data_value") >= 0) & (F.col("data_value") <= 100)
+                       & F.col("year_start").isNotNull())
+                .select("record_id", "stratification_category1", "stratification1", "year_start",
+                        "data_value").distinct())
+    years = sorted(r[0] for r in valid.select("year_start").distinct().collect())
+    keys = ["stratification_category1", "stratification1"]
+    wide = valid.groupBy(*keys).pivot("year_start", years).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("data_value").alias("mean"))
+    if not years:
+        return spark.createDataFrame([], "stratum_kind string, stratum string, year int, rows long, "
+                                         "mean_rate double")
+    pairs = ", ".join(f"{y}, `{y}_rows`, `{y}_mean`" for y in years)
+    long = wide.selectExpr(*[f"`{k}`" for k in keys], f"stack({len(years)}, {pairs}) AS (year, rows, mean_rate)")
+    return long.select(F.col("stratification_category1").alias("stratum_kind"),
+                       F.col("stratification1").alias("stratum"), F.col("year").cast("int"),
+                       F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "mean_rate")
+
+
+STRATUM_YEAR_TREND_SQL = """
+WITH v AS (SELECT DISTINCT record_id, stratification_category1, stratification1, year_start, data_value
+           FROM survey_rates
+           WHERE data_value >= 0 AND data_value <= 100 AND NOT isnan(data_value) AND year_start IS NOT NULL),
+s AS (SELECT DISTINCT stratification_category1, stratification1 FROM v),
+y AS (SELECT DISTINCT year_start FROM v),
+c AS (SELECT stratification_category1, stratification1, year_start, count(*) AS rows, avg(data_value) AS m
+      FROM v GROUP BY ALL)
+SELECT s.stratification_category1 AS stratum_kind, s.stratification1 AS stratum,
+       CAST(y.year_start AS INTEGER) AS year, coalesce(c.rows, 0) AS rows, c.m AS mean_rate
+FROM s CROSS JOIN y
+LEFT JOIN c ON c.stratification_category1 = s.stratification_category1 AND c.stratification1 = s.stratification1
+           AND c.year_start = y.year_start
+"""

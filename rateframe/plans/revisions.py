@@ -229,3 +229,38 @@ m AS (SELECT state, min(obesity_rate) FILTER (WHERE n = top) AS mode_rate
 SELECT state, avg(obesity_rate) AS mean_rate, median(obesity_rate) AS median_rate, any_value(mode_rate) AS mode_rate
 FROM ce JOIN m USING (state) GROUP BY state
 """
+
+
+def revision_impact_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: education-focused cleaned rows and mean rate before and after revisions.
+
+    Lets a data team review what a batch of revisions changes before merging it. Both
+    sides run the full education-focused cleaning (its global fence is recomputed on
+    the revised rates); a state present on one side only has NULLs on the other.
+    """
+    def per_state(raw: DataFrame, tag: str) -> DataFrame:
+        cleaned = recipes.clean_education(raw).where(F.col("state").isNotNull())
+        return cleaned.groupBy("state").agg(F.count(F.lit(1)).alias(f"rows_{tag}"),
+                                            F.avg("obesity_rate").alias(f"mean_{tag}"))
+
+    before = per_state(survey_rates(spark, data_dir), "before")
+    after = per_state(revised_records(spark, data_dir), "after")
+    joined = before.join(after, "state", "full")
+    return joined.select("state", "rows_before", "rows_after", "mean_before", "mean_after",
+                         (F.col("mean_after") - F.col("mean_before")).alias("mean_change"))
+
+
+REVISION_IMPACT_BY_STATE_SQL = _CLASSIFIED_SQL + f"""
+, survey_rates_revised AS (
+  SELECT s.* REPLACE (CASE WHEN l.action = 'update' THEN l.data_value ELSE s.data_value END AS data_value)
+  FROM (SELECT DISTINCT ON (record_id) * FROM survey_rates) s LEFT JOIN l USING (record_id)
+  WHERE l.action IS NULL OR l.action <> 'retract'),
+b AS (SELECT state, count(*) AS rows_before, avg(obesity_rate) AS mean_before
+      FROM ({sql_text.CLEAN_EDUCATION}) WHERE state IS NOT NULL GROUP BY state),
+a AS (SELECT state, count(*) AS rows_after, avg(obesity_rate) AS mean_after
+      FROM ({sql_text.CLEAN_EDUCATION.replace('FROM survey_rates', 'FROM survey_rates_revised')})
+      WHERE state IS NOT NULL GROUP BY state)
+SELECT coalesce(b.state, a.state) AS state, rows_before, rows_after, mean_before, mean_after,
+       mean_after - mean_before AS mean_change
+FROM b FULL JOIN a ON b.state = a.state
+"""

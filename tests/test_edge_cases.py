@@ -187,3 +187,13 @@ def test_approximate_quartiles_are_exact_for_small_groups(spark):
     exact = exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"], names=["a", "b", "c"],
                             method="discrete").collect()[0]
     assert approx == [exact["a"], exact["b"], exact["c"]]
+
+
+def test_projection_rename_membership_and_group_means(spark):
+    df = spark.createDataFrame([("a", 1.0, "x"), ("a", 3.0, "y"), ("b", 5.0, "x")], "g string, v double, h string")
+    assert filters.select_columns(df, ["v", "g"]).columns == ["v", "g"]
+    assert filters.select_columns(df, drop=["h"]).columns == ["g", "v"]
+    assert filters.rename_columns(df, {"g": "group", "Age": "age"}).columns == ["group", "v", "h"]
+    assert filters.filter_in(df, "h", ["y"]).count() == 1
+    means = {r["g"]: (r["mean"], r["rows"]) for r in stats.group_means(df, ["g"], "v").collect()}
+    assert means == {"a": (2.0, 2), "b": (5.0, 1)}

@@ -78,7 +78,7 @@ def test_scrub_keeps_ascii_words_and_inner_spaces(spark):
 
 def test_blank_and_normalise_use_unicode_white_space(spark):
     # Made-up strings: tab and no-break-space padding, and white space only.
-    df = spark.createDataFrame([("\t College Graduate ",), ("  \t",), ("",), (None,)], "s string")
+    df = spark.createDataFrame([("\t College Graduate\u00a0",), ("\u00a0 \t",), ("",), (None,)], "s string")
     rows = df.select(has_text("s").alias("t"), normalize("s").alias("n")).collect()
     assert [r["t"] for r in rows] == [True, False, False, False]
     assert rows[0]["n"] == "college graduate" and rows[1]["n"] == "" and rows[3]["n"] is None

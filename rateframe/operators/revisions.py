@@ -39,11 +39,17 @@ def revision_reason(known: Column) -> Column:
              .when((act == "update") & ((value < 0) | (value > 100)), F.lit("value_out_of_range")))
 
 
-def classify_revisions(revisions: DataFrame, record_ids: DataFrame) -> DataFrame:
+def classify_revisions(revisions: DataFrame, record_ids: DataFrame, small_batch: bool = False) -> DataFrame:
     """Revisions (one per ``revision_id``) with a normalised action and ``reason``.
 
     ``record_ids`` holds the ``record_id`` values of the survey table (any repeats).
+    With ``small_batch`` (a micro-batch of revisions) the batch's record keys are
+    broadcast and the survey keys are filtered against them, so the large key table
+    is scanned but never shuffled.
     """
+    if small_batch:
+        wanted = F.broadcast(revisions.select("record_id").distinct())
+        record_ids = record_ids.select("record_id").join(wanted, "record_id", "left_semi")
     known = record_ids.select("record_id").distinct().withColumn("_known", F.lit(True))
     one = revisions.dropDuplicates(["revision_id"]).withColumn("action", normalized_action())
     tagged = one.join(known, "record_id", "left")

@@ -16,21 +16,28 @@ from pyspark.sql import functions as F
 from rateframe.operators import revisions as rev
 from rateframe.sources.schemas import RATE_REVISIONS
 from rateframe.sources.tables import survey_rates
-from rateframe.sources.workspace import output_folder
+from rateframe.sources.workspace import materialize, output_folder, run_folder
 from rateframe.streaming.sources import file_stream, upsert_latest
 
 
 def run_revision_stream(spark: SparkSession, source: str, pattern: str, records: DataFrame, table: str,
                         quarantine: str, checkpoint: str, max_files: int = 1) -> None:
-    """Process every available revision file, upserting into ``table`` and ``quarantine``."""
+    """Process every available revision file, upserting into ``table`` and ``quarantine``.
+
+    The survey's distinct record keys are written once when the stream starts (one
+    narrow column), so micro-batches read that table instead of the wide release.
+    """
     stream = file_stream(spark, source, pattern, RATE_REVISIONS, max_files)
-    record_ids = records.select("record_id")
+    record_ids = materialize(records.select("record_id").distinct(), run_folder(spark, "record_ids"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        classified = rev.classify_revisions(batch, record_ids)
-        upsert_latest(spark, quarantine, rev.quarantined(classified), "revision_id", ["reason"])
-        valid = classified.where(F.col("reason").isNull()).select(*rev.LATEST_COLUMNS, "data_value_footnote")
-        upsert_latest(spark, table, valid, "record_id", ["published_at", "revision_id"])
+        classified = rev.classify_revisions(batch, record_ids, small_batch=True).persist()
+        try:
+            upsert_latest(spark, quarantine, rev.quarantined(classified), "revision_id", ["reason"])
+            valid = classified.where(F.col("reason").isNull()).select(*rev.LATEST_COLUMNS, "data_value_footnote")
+            upsert_latest(spark, table, valid, "record_id", ["published_at", "revision_id"])
+        finally:
+            classified.unpersist()
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -1,10 +1,10 @@
 """Attaching small statistic tables to large row sets.
 
-A per-group statistic table has one row per group. When it is small (checked by
-collecting at most ``max_rows + 1`` rows) it is rebuilt as a local relation and
-broadcast, so the large side is never shuffled on the group key, which may be very
-skewed. Beyond the bound the join falls back to a shuffle join, where adaptive query
-execution splits skewed partitions.
+A per-group statistic table has one row per group. It is computed once and written
+to the checkpoint folder (``DataFrame.checkpoint``, which also cuts its lineage); when
+its row count is within a bound it is broadcast, so the large side is never shuffled
+on the group key, which may be very skewed. Beyond the bound the join falls back to a
+shuffle join, where adaptive query execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -14,23 +14,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest statistic table rebuilt on the driver and broadcast.
+# Largest statistic table that is broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
 
+def saved_and_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
+    """``df`` computed once (checkpointed), and whether it has at most ``max_rows`` rows."""
+    saved = df.checkpoint(eager=True)
+    return saved, saved.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_local(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """``df`` as a local relation when it has at most ``max_rows`` rows, else None."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    """``df`` computed once when it has at most ``max_rows`` rows, else None."""
+    saved, small = saved_and_small(df, max_rows)
+    return saved if small else None
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` computed once, marked for broadcast when within ``max_rows`` rows."""
+    saved, small = saved_and_small(df, max_rows)
+    return F.broadcast(saved) if small else saved
 
 
 def attach(big: DataFrame, stats: DataFrame, keys: Sequence[str], how: str = "inner",
            max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``stats`` onto ``big`` by ``keys`` with NULL-safe key equality."""
-    small = bounded_local(stats, max_rows)
-    right = F.broadcast(small) if small is not None else stats
+    right = checked_broadcast(stats, max_rows)
     renamed = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None

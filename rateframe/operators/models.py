@@ -21,24 +21,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateframe.operators.joins import bounded_local
 
 WEIGHT = "_weight"
-# Largest merged fitting table kept as a local relation.
-FIT_ROW_LIMIT = 100_000
 
 
 def aggregate_for_fit(df: DataFrame, cols: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per distinct value of ``cols`` with ``_weight`` = summed weight (or count).
 
-    When the merged table is small (checked) it becomes a local relation: the solver's
-    many iterations then read one in-memory partition instead of re-running the
-    aggregation. Otherwise it stays distributed.
+    The merged table is computed once and checkpointed, so the solver's many
+    iterations read it instead of re-running the aggregation over every row.
     """
     w = F.sum(weight) if weight else F.count(F.lit(1))
-    agg = df.groupBy(*cols).agg(w.cast("double").alias(WEIGHT))
-    small = bounded_local(agg, FIT_ROW_LIMIT)
-    return small if small is not None else agg
+    return df.groupBy(*cols).agg(w.cast("double").alias(WEIGHT)).checkpoint(eager=True)
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:

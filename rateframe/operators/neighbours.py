@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateframe.operators.joins import bounded_local
+from rateframe.operators.joins import checked_broadcast
 
 # Largest distinct-value pairing merged on the driver (query values x candidates).
 MAX_CANDIDATE_PAIRS = 5_000_000
@@ -110,8 +110,7 @@ def lsh_bucket_vote(train: DataFrame, test: DataFrame, features: str, label: str
 
     votes = (buckets(train, [label]).groupBy("_band", "_bucket", label)
              .agg(F.count(F.lit(1)).alias("_n")))
-    small = bounded_local(votes)
-    votes = F.broadcast(small) if small is not None else votes
+    votes = checked_broadcast(votes)
     tally = (buckets(test, [key]).join(votes, ["_band", "_bucket"])
              .groupBy(key, label).agg(F.sum("_n").alias("_votes")))
     best = tally.groupBy(key).agg(

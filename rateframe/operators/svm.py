@@ -19,7 +19,7 @@ from rateframe.operators.models import fit_svc
 
 
 def fit_one_vs_one(train: DataFrame, features: Sequence[str], label: str, classes: Sequence[int],
-                   C: float = 1.0, max_iter: int = 100, tol: float = 1e-6) -> dict:
+                   C: float = 1.0, max_iter: int = 100, tol: float = 1e-4) -> dict:
     """Per pair (a, b): ``(weights, intercept)`` voting b when the decision is positive,
     or ``('const', cls)`` when the pair's training rows hold only one class."""
     sizes = {r[0]: r[1] for r in train.groupBy(label).count().collect()}

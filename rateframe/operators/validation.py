@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateframe.operators.joins import bounded_local
+from rateframe.operators.joins import checked_broadcast
 
 # Rules of a valid release row, in the order they are checked.
 INGEST_RULES = ("missing_year_start", "bad_year_end", "unknown_location", "unknown_question",
@@ -19,8 +19,7 @@ INGEST_RULES = ("missing_year_start", "bad_year_end", "unknown_location", "unkno
 
 
 def _catalogue(df: DataFrame) -> DataFrame:
-    small = bounded_local(df)
-    return F.broadcast(small) if small is not None else df
+    return checked_broadcast(df)
 
 
 def classify_rows(raw: DataFrame, locations: DataFrame, questions: DataFrame) -> DataFrame:

@@ -120,3 +120,17 @@ def filter_tukey(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
         return df.where(F.lit(False))
     lo, hi = bounds
     return df.where(present(col) & (F.col(col) >= F.lit(lo)) & (F.col(col) <= F.lit(hi)))
+
+
+def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Total order by ``by``, each ascending or descending, missing values last."""
+    flags = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
+    order = [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in zip(by, flags)]
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None,
+            ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` a repeatable top-n (per-partition top-n
+    merged once), otherwise whichever rows come first."""
+    return (sort_rows(df, order_by, ascending) if order_by else df).limit(n)

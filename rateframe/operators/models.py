@@ -107,3 +107,14 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]])
         best = F.when(d < best_d, F.lit(j)).otherwise(best)
         best_d = F.least(best_d, d)
     return best
+
+
+def cluster_centres(model, names: Sequence[str], order_by: int = 0) -> list[tuple[int, list[float]]]:
+    """Fitted k-means centres numbered 0.. by ascending coordinate ``order_by``.
+
+    Returns (cluster, centre) pairs; the number of centres is the model's k.
+    """
+    centres = sorted((list(map(float, c)) for c in model.clusterCenters()), key=lambda c: c[order_by])
+    if centres and len(centres[0]) != len(names):
+        raise ValueError("centre width differs from the feature names")
+    return list(enumerate(centres))

@@ -24,8 +24,8 @@ from rateframe.functions.labels import BAND_NAMES, band_name, threshold_label
 from rateframe.functions.numeric import present
 from rateframe.operators import encoders, metrics
 from rateframe.operators.joins import attach
-from rateframe.operators.models import (WEIGHT, aggregate_for_fit, assemble, fit_kmeans, fit_linear,
-                                        fit_logistic, indicator_vector, nearest_centre)
+from rateframe.operators.models import (WEIGHT, aggregate_for_fit, assemble, cluster_centres, fit_kmeans,
+                                        fit_linear, fit_logistic, indicator_vector, nearest_centre)
 from rateframe.operators.neighbours import knn_by_value, lsh_bucket_vote
 from rateframe.operators.quantiles import scalar_row
 from rateframe.operators.splits import exact_holdout, keyed_split
@@ -142,7 +142,7 @@ def rate_kmeans_restarts(spark: SparkSession, data_dir: str, k: int = 3, starts:
         cost = model.summary.trainingCost
         if best is None or cost < best[0]:
             best = (cost, model)
-    centres = sorted(float(c[0]) for c in best[1].clusterCenters())
+    centres = [c[0] for _, c in cluster_centres(best[1], ["z"])]
     assigned = rows.withColumn("cluster", nearest_centre(["z"], [[c] for c in centres]))
     assigned.write.mode("overwrite").parquet(f"{folder}/assignments")
     centre_of = F.element_at(F.array(*[F.lit(c) for c in centres]), F.col("cluster") + 1)
@@ -288,7 +288,7 @@ def run_kmeans(rows: DataFrame, k: int = 3, seed: int = 1) -> ModelReport:
             else (F.col(c) - F.lit(mm[f"lo{i}"])) / F.lit(mm[f"hi{i}"] - mm[f"lo{i}"]))
         for i, (s, c) in enumerate(zip(scaled_cols, feats))})
     model = fit_kmeans(scaled.select(*scaled_cols), scaled_cols, k, seed, max_iter=100)
-    centres = sorted((list(map(float, c)) for c in model.clusterCenters()), key=lambda c: c[0])
+    centres = [c for _, c in cluster_centres(model, scaled_cols)]
     assigned = scaled.withColumn("cluster", nearest_centre(scaled_cols, centres))
     assigned = materialize(assigned, run_folder(rows.sparkSession, "kmeans_assignments"))
     vec = assemble(assigned, scaled_cols, "_vec")

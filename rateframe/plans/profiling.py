@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rateframe.functions.labels import EDUCATION_LEVELS, band_name, level_rank, threshold_label
 from rateframe.functions.numeric import present
-from rateframe.operators import stats
+from rateframe.operators import filters, stats
 from rateframe.operators.quantiles import approx_quantiles, exact_quantiles
 from rateframe.plans import recipes, sql_text
 from rateframe.sources.schemas import SURVEY_RATES
@@ -248,9 +248,10 @@ def top_rates_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFr
     ``orderBy().limit()`` runs as a per-partition top-k merged in one step.
     """
     cleaned = recipes.clean_app(survey_rates(spark, data_dir))
-    order = [F.col("obesity_rate").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in recipes.CLEAN_COLUMNS if c != "obesity_rate"]
-    top = cleaned.orderBy(*order).limit(n)
+    by = ["obesity_rate"] + [c for c in recipes.CLEAN_COLUMNS if c != "obesity_rate"]
+    ascending = [False] + [True] * (len(by) - 1)
+    top = filters.preview(cleaned, n, by, ascending)
+    order = [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in zip(by, ascending)]
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                       *recipes.CLEAN_COLUMNS)
 

@@ -4,9 +4,9 @@ Exact statistics are read off a value histogram: ``groupBy(groups, value).count(
 is a distributed, map-side-combined aggregation whose output holds one row per
 distinct (group, value) pair, however many rows share a value. Cumulative counts over
 that histogram give every rank statistic (interpolated and discrete quantiles,
-median) and the mode in one further pass. A hot group costs one histogram row per
-distinct value, not one row per input row; for percent rates with one decimal that
-is at most a thousand rows per group at any data size.
+median) and the mode. A hot group costs one histogram row per distinct value, not one
+row per input row, and the cumulative counts are computed per value-range block, so
+even a group with many distinct values is spread over many tasks.
 
 ``approx_quantiles`` uses ``percentile_approx`` (a mergeable sketch of bounded size
 per group) for columns whose distinct values grow with the data.
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from rateframe.functions.numeric import present
 
-_N, _CUM, _START, _TOTAL = "_n", "_cum", "_start", "_total"
+_N, _CUM, _START, _TOTAL, _BLOCK = "_n", "_cum", "_start", "_total", "_block"
+# Value-range blocks per group for the two-level rank computation.
+RANK_BLOCKS = 256
 
 
 def value_histogram(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -34,16 +36,52 @@ def value_histogram(df: DataFrame, value: str, groups: Sequence[str] = ()) -> Da
               .agg(F.count(F.lit(1)).alias(_N)))
 
 
-def ranked_histogram(hist: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                    bounded: bool = False) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; the right side's keys are dropped.
+
+    ``bounded`` marks a right side of proven small size, which is broadcast.
+    """
+    if bounded:
+        right = F.broadcast(right)
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(renamed[f"_r_{k}"])
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
+def ranked_histogram(hist: DataFrame, value: str, groups: Sequence[str] = (),
+                     blocks: int = RANK_BLOCKS) -> DataFrame:
     """Add 0-based rank ranges to a histogram: ``_start <= rank < _cum``, and ``_total``.
 
-    The window runs over distinct values of one group, partitioned by the group keys.
+    Ranks are computed in two levels so that no task orders all distinct values of a
+    group: each group's value range is cut into ``blocks`` equal-width blocks; a small
+    table of block totals (at most ``blocks`` rows per group) gives every block its
+    offset, and cumulative counts run within each (group, block).
     """
-    part = Window.partitionBy(*groups) if groups else Window.partitionBy()
-    upto = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (hist.withColumn(_CUM, F.sum(_N).over(upto))
-                .withColumn(_TOTAL, F.sum(_N).over(part))
-                .withColumn(_START, F.col(_CUM) - F.col(_N)))
+    groups = list(groups)
+    span = hist.groupBy(*groups).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    block = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / width * blocks),
+                                      F.lit(blocks - 1))).otherwise(F.lit(0)).cast("int")
+    # Without groups the range table has one row and the block table at most
+    # ``blocks`` rows, so both are broadcast; with groups they grow with the number of
+    # groups and adaptive execution picks the join.
+    placed = _null_safe_join(hist, span, groups, bounded=not groups).withColumn(_BLOCK, block).drop("_lo", "_hi")
+    per_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    before = per_group.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy(*groups, _BLOCK).agg(F.sum(_N).alias("_bn"))
+                     .withColumn("_off", F.coalesce(F.sum("_bn").over(before), F.lit(0)))
+                     .withColumn(_TOTAL, F.sum("_bn").over(per_group))
+                     .drop("_bn"))
+    within = Window.partitionBy(*groups, _BLOCK).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = _null_safe_join(placed, offsets, [*groups, _BLOCK], bounded=not groups)
+    return (ranked.withColumn(_CUM, F.col("_off") + F.sum(_N).over(within))
+                  .withColumn(_START, F.col(_CUM) - F.col(_N))
+                  .drop("_off", _BLOCK))
 
 
 def _value_at(rank: Column, value: str) -> Column:

@@ -15,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rateframe.operators.joins import collect_bounded
 from rateframe.operators.stats import pivot_to_long
 
 CLASSIFICATION_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
+# Most clusters whose moments become literals of the silhouette expression.
+MAX_CLUSTERS = 1_000
 
 
 def long_metrics(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -116,10 +119,10 @@ def silhouette_1d(df: DataFrame, value: str, cluster: str) -> DataFrame:
     for x's own cluster it is rescaled by n/(n-1) to leave x itself out. The cluster
     moments (one row per cluster) become literals of the per-row expression.
     """
-    moments = (df.groupBy(cluster)
-                 .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m1"),
-                      F.avg(F.col(value) * F.col(value)).alias("m2"))
-                 .collect())
+    moments = collect_bounded(
+        df.groupBy(cluster).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m1"),
+                                F.avg(F.col(value) * F.col(value)).alias("m2")),
+        MAX_CLUSTERS, "clusters")
     spark = df.sparkSession
     rows = sum(r["n"] for r in moments)
     schema = "silhouette double, clusters int, rows long"

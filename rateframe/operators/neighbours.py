@@ -25,9 +25,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateframe.operators.joins import checked_broadcast
+from rateframe.operators.joins import TooManyRows, checked_broadcast, collect_bounded
 
-# Largest distinct-value pairing merged on the driver (query values x candidates).
+# Largest number of distinct feature values searched exactly, and the largest pairing
+# of query values with candidates merged on the driver.
+MAX_VALUES = 10_000
 MAX_CANDIDATE_PAIRS = 5_000_000
 
 
@@ -59,8 +61,12 @@ def knn_votes(train: DataFrame, queries: DataFrame, feature: str, label: str, ke
                   .withColumn("_r", F.row_number().over(order))
                   .where(F.col("_r") <= kmax)
                   .drop("_r"))
-    values = [r[0] for r in queries.select(feature).distinct().collect()]
-    cand_rows = cands.collect()
+    try:
+        values = [r[0] for r in collect_bounded(queries.select(feature).distinct(), MAX_VALUES,
+                                                "distinct query values")]
+        cand_rows = collect_bounded(cands, MAX_VALUES * kmax, "neighbour candidates")
+    except TooManyRows as exc:
+        raise TooManyValues(str(exc)) from exc
     if len(values) * max(len(cand_rows), 1) > MAX_CANDIDATE_PAIRS:
         raise TooManyValues(f"{len(values)} query values x {len(cand_rows)} candidates")
     out = []

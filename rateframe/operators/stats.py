@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rateframe.functions.numeric import present
+from rateframe.operators.joins import collect_bounded
 from rateframe.operators.quantiles import (_N, exact_quantiles, quantiles_from_histogram, scalar_row,
                                            value_histogram)
 
 _FLOATS = (T.DoubleType, T.FloatType)
+# Most distinct values a pivot turns into columns (Spark's own default limit).
+PIVOT_LIMIT = 10_000
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -197,7 +200,7 @@ def crosstab_counts(df: DataFrame, row: str, col: str) -> DataFrame:
 
     ``pivot`` over the observed column values builds the grid; the result is long form.
     """
-    levels = [r[0] for r in df.select(col).distinct().collect()]
+    levels = [r[0] for r in collect_bounded(df.select(col).distinct(), PIVOT_LIMIT, f"levels of {col}")]
     wide = df.groupBy(row).pivot(col, levels).agg(F.count(F.lit(1))).fillna(0)
     return pivot_to_long(wide, row, col, levels, "rows")
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rateframe.functions.labels import EDUCATION_LEVELS, band_name, level_rank, threshold_label
 from rateframe.functions.numeric import present
 from rateframe.operators import filters, stats
+from rateframe.operators.joins import collect_bounded
 from rateframe.operators.quantiles import approx_quantiles, exact_quantiles
 from rateframe.plans import recipes, sql_text
 from rateframe.sources.schemas import SURVEY_RATES
@@ -278,7 +279,8 @@ def stratum_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                        & F.col("year_start").isNotNull())
                 .select("record_id", "stratification_category1", "stratification1", "year_start",
                         "data_value").distinct())
-    years = sorted(r[0] for r in valid.select("year_start").distinct().collect())
+    years = sorted(r[0] for r in collect_bounded(valid.select("year_start").distinct(), stats.PIVOT_LIMIT,
+                                                 "distinct years"))
     keys = ["stratification_category1", "stratification1"]
     wide = valid.groupBy(*keys).pivot("year_start", years).agg(
         F.count(F.lit(1)).alias("rows"), F.avg("data_value").alias("mean"))

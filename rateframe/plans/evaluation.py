@@ -110,10 +110,11 @@ def band_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BAND_CLASSIFICATION_REPORT_SQL = _PER_CLASS_SQL + """
 SELECT label, precision, recall, f1, support FROM f
-UNION ALL SELECT 'accuracy', sum(tp) / sum(support), sum(tp) / sum(support), sum(tp) / sum(support), sum(support) FROM f
-UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'accuracy', sum(tp) / sum(support), sum(tp) / sum(support), sum(tp) / sum(support),
+                 CAST(sum(support) AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT) FROM f
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
-                 sum(f1 * support) / sum(support), sum(support) FROM f
+                 sum(f1 * support) / sum(support), CAST(sum(support) AS BIGINT) FROM f
 """
 
 

@@ -132,9 +132,9 @@ def rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RATE_QUANTILES_SQL = f"""
 WITH c AS ({sql_text.CLEAN_APP})
-SELECT 0.25 AS p, quantile_cont(obesity_rate, 0.25) AS value FROM c
-UNION ALL SELECT 0.5, quantile_cont(obesity_rate, 0.5) FROM c
-UNION ALL SELECT 0.75, quantile_cont(obesity_rate, 0.75) FROM c
+SELECT CAST(0.25 AS DOUBLE) AS p, quantile_cont(obesity_rate, 0.25) AS value FROM c
+UNION ALL SELECT CAST(0.5 AS DOUBLE), quantile_cont(obesity_rate, 0.5) FROM c
+UNION ALL SELECT CAST(0.75 AS DOUBLE), quantile_cont(obesity_rate, 0.75) FROM c
 """
 
 
@@ -224,7 +224,7 @@ def label_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 LABEL_CLASS_COUNTS_SQL = f"""
 WITH c AS ({sql_text.CLEAN_APP})
 SELECT CAST(obesity_rate > 35 AS INTEGER) AS label, count(*) AS rows,
-       sum(count(*)) OVER () AS total_rows
+       CAST(sum(count(*)) OVER () AS BIGINT) AS total_rows
 FROM c GROUP BY 1
 """
 

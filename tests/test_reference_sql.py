@@ -31,3 +31,16 @@ def _cases():
 def test_job_matches_reference_sql(spark, folder, module, job, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(getattr(module, job)(spark, data_dir), duck(data_dir, sql))
+
+
+DUCK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+              "TIMESTAMP WITH TIME ZONE": "timestamp", "DOUBLE[]": "array<double>", "BOOLEAN": "boolean"}
+
+
+@pytest.mark.parametrize("module, job, sql", list(_cases()))
+def test_job_schema_matches_reference_sql(spark, module, job, sql):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    described = duck(data_dir, f"DESCRIBE ({sql})")
+    want = [(r[0], DUCK_TYPES.get(r[1], r[1])) for r in described]
+    got = [(f.name, f.dataType.simpleString()) for f in getattr(module, job)(spark, data_dir).schema.fields]
+    assert got == want

@@ -264,3 +264,42 @@ SELECT coalesce(b.state, a.state) AS state, rows_before, rows_after, mean_before
        mean_after - mean_before AS mean_change
 FROM b FULL JOIN a ON b.state = a.state
 """
+
+
+def utc_month(spark: SparkSession, col: str) -> F.Column:
+    """``yyyy-MM`` of a timestamp in UTC, whatever the session time zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(col).cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM")
+
+
+AUDIT_REASONS = ("unknown_record", "bad_action", "missing_value", "value_out_of_range")
+
+
+def revision_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication month (UTC): valid updates and retractions, invalid revisions by
+    reason, and the number of distinct records the valid revisions touch.
+
+    Re-sent copies count once. A monitor of the correction feed: a month with many
+    unmatched or malformed revisions points at a broken delivery.
+    """
+    classified = _classified(spark, data_dir).withColumn("month", utc_month(spark, "published_at"))
+    valid = F.col("reason").isNull()
+    return classified.groupBy("month").agg(
+        F.count_if(valid & (F.col("action") == "update")).alias("updates"),
+        F.count_if(valid & (F.col("action") == "retract")).alias("retractions"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in AUDIT_REASONS],
+        F.countDistinct(F.when(valid, F.col("record_id"))).alias("records_touched"))
+
+
+REVISION_BATCH_AUDIT_SQL = _CLASSIFIED_SQL + """
+SELECT strftime(published_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       count(*) FILTER (WHERE reason IS NULL AND action = 'update') AS updates,
+       count(*) FILTER (WHERE reason IS NULL AND action = 'retract') AS retractions,
+       count(*) FILTER (WHERE reason = 'unknown_record') AS unknown_record,
+       count(*) FILTER (WHERE reason = 'bad_action') AS bad_action,
+       count(*) FILTER (WHERE reason = 'missing_value') AS missing_value,
+       count(*) FILTER (WHERE reason = 'value_out_of_range') AS value_out_of_range,
+       count(DISTINCT record_id) FILTER (WHERE reason IS NULL) AS records_touched
+FROM c GROUP BY 1
+"""

@@ -212,3 +212,13 @@ def test_ingest_counts_add_up(spark, small):
 
 def test_cleaned_rows_keep_the_declared_columns(spark, small):
     assert cleaning.clean_release_unfenced(spark, small).columns == CLEAN_COLUMNS
+
+
+def test_revision_audit_months_do_not_depend_on_the_session_zone(spark, small):
+    utc = sorted(tuple(r) for r in revisions.revision_batch_audit(spark, small).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        other = sorted(tuple(r) for r in revisions.revision_batch_audit(spark, small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other

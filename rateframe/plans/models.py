@@ -269,13 +269,14 @@ def run_logistic(rows: DataFrame) -> ModelReport:
     return ModelReport(_metric_rows(spark, values), confusion)
 
 
-def run_kmeans(rows: DataFrame, k: int = 3, seed: int = 1) -> ModelReport:
+def run_kmeans(rows: DataFrame, k: int = 3, seed: int = 1, assignments: str | None = None) -> ModelReport:
     """k-means on scaled rate, education code and state code of all rows.
 
     Codes by frequency over all rows; each feature min-max scaled over all rows (a
     constant feature becomes 0.5). Fitted on the distinct scaled vectors weighted by
-    their counts; clusters numbered by ascending centre in scaled rate. ``extra``
-    holds every row's cluster.
+    their counts; clusters numbered by ascending centre in scaled rate. Every row with
+    its cluster is written to ``assignments`` (default: a new shared-folder path);
+    ``extra`` holds the per-cluster means and the silhouette.
     """
     codes = ["_edu_code", "_state_code"]
     coded = encoders.frequency_indexer(["education", "state"], codes, "keep").fit(rows).transform(rows)
@@ -290,7 +291,7 @@ def run_kmeans(rows: DataFrame, k: int = 3, seed: int = 1) -> ModelReport:
     model = fit_kmeans(scaled.select(*scaled_cols), scaled_cols, k, seed, max_iter=100)
     centres = [c for _, c in cluster_centres(model, scaled_cols)]
     assigned = scaled.withColumn("cluster", nearest_centre(scaled_cols, centres))
-    assigned = materialize(assigned, run_folder(rows.sparkSession, "kmeans_assignments"))
+    assigned = materialize(assigned, assignments or run_folder(rows.sparkSession, "kmeans_assignments"))
     vec = assemble(assigned, scaled_cols, "_vec")
     silhouette = ClusteringEvaluator(featuresCol="_vec", predictionCol="cluster",
                                      distanceMeasure="squaredEuclidean").evaluate(vec)
@@ -396,10 +397,14 @@ def app_logistic_risk(spark: SparkSession, data_dir: str, output: str | None = N
     return report.metrics
 
 
-def app_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app's three clusters on scaled rate, education code and state code."""
+def app_kmeans_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The app's three clusters on scaled rate, education code and state code.
+
+    Every cleaned row with its cluster number is written under ``<output>/assignments``.
+    """
+    folder = output_folder(spark, "app_kmeans_segments", output)
     rows = materialize(recipes.clean_app(survey_rates(spark, data_dir)), run_folder(spark, "app_rows"))
-    return run_kmeans(rows).extra
+    return run_kmeans(rows, assignments=f"{folder}/assignments").extra
 
 
 def app_linear_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

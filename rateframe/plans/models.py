@@ -435,7 +435,12 @@ def app_svm_risk(spark: SparkSession, data_dir: str, output: str | None = None)
     return report.metrics
 
 
+BOARD_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1", "silhouette",
+                 "rmse", "mae", "r2")
+
+
 def _scoreboard(rows: DataFrame, with_kmeans: bool) -> DataFrame:
+    """One long table of the models' headline metrics on ``rows`` and its split."""
     parts = []
     logistic = run_logistic(rows).metrics
     parts.append(_with_model(logistic, "logistic"))
@@ -448,7 +453,7 @@ def _scoreboard(rows: DataFrame, with_kmeans: bool) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.where(F.col("metric").isin(*BOARD_METRICS))
 
 
 def app_model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,10 +461,9 @@ def app_model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = app_model_rows(spark, data_dir, 20)
     board = _scoreboard(rows, with_kmeans=False)
     test_rows = scalar_row(rows.agg(F.count_if(F.col("split") == "test").alias("n")))["n"]
-    keep = board.where(~F.col("metric").isin("train_rows", "test_rows"))
     models = spark.createDataFrame([(m,) for m in ("logistic", "linear", "forest", "svm")], "model string")
     counts = models.select("model", F.lit("test_rows").alias("metric"), F.lit(float(test_rows)).alias("value"))
-    return keep.unionByName(counts)
+    return board.unionByName(counts)
 
 
 def fenced_model_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -468,8 +472,7 @@ def fenced_model_suite(spark: SparkSession, data_dir: str, output: str | None =
     clean_release_fenced(spark, data_dir, folder)
     saved = spark.read.parquet(f"{folder}/cleaned")
     rows = keyed_split(saved, KEY, 20, SEED)
-    board = _scoreboard(rows, with_kmeans=True)
-    return board.where(~F.col("metric").isin("train_rows", "test_rows"))
+    return _scoreboard(rows, with_kmeans=True)
 
 
 # ---------------------------------------------------------------- approximate neighbours

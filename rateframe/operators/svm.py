@@ -9,8 +9,9 @@ literal expressions, so scoring stays inside generated code.
 
 from __future__ import annotations
 
-from itertools import combinations
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +24,21 @@ def fit_one_vs_one(train: DataFrame, features: Sequence[str], label: str, classe
     """Per pair (a, b): ``(weights, intercept)`` voting b when the decision is positive,
     or ``('const', cls)`` when the pair's training rows hold only one class."""
     sizes = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
-    models: dict = {}
-    for a, b in combinations(sorted(classes), 2):
+    pairs = list(combinations(sorted(classes), 2))
+
+    def fit(pair: tuple[int, int]):
+        a, b = pair
         na, nb = sizes.get(a, 0), sizes.get(b, 0)
         if na == 0 or nb == 0:
-            models[(a, b)] = ("const", b if nb else a)
-            continue
-        pair = train.where(F.col(label).isin(a, b)).withColumn("_y", (F.col(label) == b).cast("double"))
-        m = fit_svc(pair.select(*features, "_y"), features, "_y", reg=1.0 / (C * (na + nb)),
+            return ("const", b if nb else a)
+        rows = train.where(F.col(label).isin(a, b)).withColumn("_y", (F.col(label) == b).cast("double"))
+        m = fit_svc(rows.select(*features, "_y"), features, "_y", reg=1.0 / (C * (na + nb)),
                     max_iter=max_iter, tol=tol, standardization=False)
-        models[(a, b)] = (list(m.coefficients.toArray()), float(m.intercept))
-    return models
+        return (list(m.coefficients.toArray()), float(m.intercept))
+
+    # The pairwise fits are independent small jobs; Spark runs them concurrently.
+    with ThreadPoolExecutor(max_workers=max(len(pairs), 1)) as pool:
+        return dict(zip(pairs, pool.map(fit, pairs)))
 
 
 def one_vs_one_prediction(models: dict, features: Sequence[str], classes: Sequence[int]) -> Column:

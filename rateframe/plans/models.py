@@ -10,6 +10,7 @@ job's output folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
@@ -38,6 +39,8 @@ from rateframe.sources.workspace import materialize, output_folder, run_folder
 
 KEY = recipes.ROW_KEY
 SEED = 42
+# Independent model fits (restarts, class pairs) submitted to Spark at the same time.
+PARALLEL_FITS = 4
 
 
 # ---------------------------------------------------------------- shared preparation
@@ -136,12 +139,16 @@ def rate_kmeans_restarts(spark: SparkSession, data_dir: str, k: int = 3, starts:
     rows = recipes.clean_education(survey_rates(spark, data_dir))
     rows = materialize(encoders.zscore(rows, "obesity_rate", "z"), run_folder(spark, "kmeans_rows"))
     points = aggregate_for_fit(rows, ["z"])
-    best = None
-    for s in range(starts):
-        model = fit_kmeans(points, ["z"], k, SEED + s, weight=WEIGHT)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
+
+    def start(seed: int):
+        model = fit_kmeans(points, ["z"], k, seed, weight=WEIGHT)
+        return model.summary.trainingCost, seed, model
+
+    # The starts are independent small jobs; Spark runs them concurrently.
+    with ThreadPoolExecutor(max_workers=min(starts, PARALLEL_FITS)) as pool:
+        runs = list(pool.map(start, [SEED + s for s in range(starts)]))
+    best = min(runs, key=lambda r: (r[0], r[1]))
+    best = (best[0], best[2])
     centres = [c[0] for _, c in cluster_centres(best[1], ["z"])]
     assigned = rows.withColumn("cluster", nearest_centre(["z"], [[c] for c in centres]))
     assigned.write.mode("overwrite").parquet(f"{folder}/assignments")

@@ -1,4 +1,4 @@
-"""Model jobs: the notebook models on the education-focused cleaning and the app's models
+"""Model jobs: the education models on the education-focused cleaning and the app models
 on the app cleaning, each returning a long metric table (or per-cluster rows).
 
 Prepared rows (cleaned, keyed, coded) are written once to the shared folder and read
@@ -80,7 +80,7 @@ def _class_summary(scored: DataFrame, actual: str, pred: str) -> tuple[DataFrame
     return confusion, summary
 
 
-# ---------------------------------------------------------------- notebook models
+# ---------------------------------------------------------------- education models
 
 def ordinal_linear_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Least squares of the rate on the alphabetical education code; holdout errors.
@@ -474,7 +474,8 @@ def app_model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fenced_model_suite(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The five models run on the saved per-state-fenced table (80/20 everywhere)."""
+    """The five app models (logistic, k-means, linear, forest, SVM) run on the saved
+    per-state-fenced table, with one 80/20 split for all of them."""
     folder = output_folder(spark, "fenced_model_suite", output)
     clean_release_fenced(spark, data_dir, folder)
     saved = spark.read.parquet(f"{folder}/cleaned")

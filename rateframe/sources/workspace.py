@@ -18,7 +18,11 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir()
+    root = None
+    try:
+        root = spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) use the conf
+        root = None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateframe.functions.numeric import is_missing
+from rateframe.operators.joins import checked_broadcast
 
 ACTIONS = ("update", "retract")
 REVISED_VALUES = ["data_value", "low_confidence_limit", "high_confidence_limit", "sample_size",
@@ -78,8 +79,10 @@ def apply_latest(records: DataFrame, latest: DataFrame) -> DataFrame:
     Retracted records are removed; updated records take the revised values (NULL
     included) and name the revision in ``revision_id`` and ``published_at``; the rest
     keep their values with those two columns NULL. Every other column is unchanged.
+    The revisions are computed once and broadcast when within the size bound, so the
+    wide record rows are not shuffled for the merge; beyond it they are joined by key.
     """
-    rev = latest.select("record_id", F.col("action").alias("_action"),
+    rev = checked_broadcast(latest).select("record_id", F.col("action").alias("_action"),
                         F.col("revision_id").alias("_revision_id"),
                         F.col("published_at").alias("_published_at"),
                         *[F.col(c).alias(f"_rev_{c}") for c in REVISED_VALUES])

@@ -12,8 +12,11 @@ and memory per task stay the same however many documents there are.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,8 @@ from rateframe.sources.tables import table_path
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 GROUP_DOCUMENTS = 250_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
+_LONE_MARK = re.compile(r"[,.](?<=[a-z].)(?= )")
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -45,9 +49,11 @@ class _Numbers(dict):
 
 
 class WordTokenizer:
-    """Token ids of whole texts under a tokenizer that never joins text across blanks.
+    """Token ids of whole texts under a tokenizer that ignores case and never joins text
+    across blanks, nor letters with marks.
 
-    Each distinct word is encoded once and its ids are kept, up to ``cached`` words."""
+    Each distinct word is encoded once and its ids are kept, up to ``cached`` words. Most
+    words recur with a comma or full stop, so a single one after a letter is cut off first."""
 
     def __init__(self, path: str, cached: int = CACHED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -60,17 +66,22 @@ class WordTokenizer:
         self._numbers = _Numbers()
         self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        if "<|" not in text:  # names of special tokens count only in their own case
+            text = text.encode().lower().decode()
+        return _LONE_MARK.sub(r" \g<0>", text.replace("\n", " ")).split(" ")
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of every text in it."""
         if len(self._numbers) > self._cached:
             self._clear()
-        parts = [text.replace("\n", " ").split(" ") for text in texts]
-        number = self._numbers.__getitem__
-        at = np.fromiter((number(word) for words in parts for word in words), np.int64)
+        parts = [self._words(text) for text in texts]
+        at = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(parts)), np.int64)
         if self._numbers.new:
             found = [encoded.ids for encoded in self._tokenizer.encode_batch(self._numbers.new, add_special_tokens=False)]
             self._numbers.new = []
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), np.uint32)])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
             self._starts = np.append(self._starts, self._starts[-1] + np.cumsum([len(ids) for ids in found]))
         begins, lengths = self._starts[at], self._starts[at + 1] - self._starts[at]
         ends = np.cumsum(lengths)
@@ -79,6 +90,12 @@ class WordTokenizer:
         return ids, bounds
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this process; later tasks find the words of earlier ones encoded."""
+    return WordTokenizer(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                  tokens: int = SEQUENCE_TOKENS, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Tokenise whole texts, end each with ``end`` and cut those above ``tokens``.
@@ -86,7 +103,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, key: str = "doc_id", text
     One row a piece: ``key``, ``piece``, ``start``, ``length`` and the checksum of its ids.
     A null text is an empty one: a single piece holding only ``end``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _tokenizer(tokenizer)
         for part, texts in text_blocks(batches, text):
             ids, bounds = encoder.encode(texts)
             rows: list[tuple] = []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rateframe.llm.components import connected_components
 from rateframe.llm.selection import stored_ids
-from rateframe.llm.shingles import SHINGLE_WORDS, shared_shingles, shingle_profiles, shingle_sets
+from rateframe.llm.shingles import SAMPLED, SHINGLE_WORDS, shared_shingles, shingle_profiles, shingle_sets
 from rateframe.sources.tables import table_path
 from rateframe.sources.workspace import materialize, run_folder
 
@@ -55,14 +55,25 @@ def _salted(turn: int):
     return lambda shingle: F.xxhash64(shingle, F.lit(turn))
 
 
+def _found_elsewhere(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets that may have a partner in another group, with ``found``: their shingles that
+    other groups hold too, each with the number of its groups, the rarest first."""
+    held = sets.select("id", "group", "n", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    groups = held.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.approx_count_distinct("group").alias("groups"))
+    elsewhere = held.join(groups.where("first <> last").select("shingle", "groups"), "shingle")
+    rows = elsewhere.groupBy("id", "group", "n", "size").agg(F.array_sort(F.collect_list(F.struct("groups", "shingle"))).alias("found"))
+    return rows.where(F.size("found") >= F.col("size") - _spare(F.col("n"), percent)).drop("size")
+
+
 def _links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Links between members of different groups; sets: ``id``, ``shingles``, ``n``, ``group``."""
     folder = run_folder(sets.sparkSession, "groups")
-    held = sets.select("id", "group", "n", F.explode("shingles").alias("shingle"))
-    groups = held.groupBy("shingle").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.approx_count_distinct("group").alias("groups"))
-    elsewhere = held.join(groups.where("first <> last"), "shingle").select("id", "group", "n", "shingle", "groups")
-    rows = elsewhere.groupBy("id", "group", "n").agg(F.array_sort(F.collect_list(F.struct("groups", "shingle"))).alias("found"))
-    open_sets = materialize(rows.where(F.size("found") >= F.col("n") - _spare(F.col("n"), percent)), f"{folder}/open")
+    sampled = F.filter("shingles", lambda shingle: (shingle >= 0) & (shingle < int(SAMPLED)))
+    some = sets.withColumn("shingles", sampled)
+    likely = _found_elsewhere(some, percent).select("id")
+    few = some.where(F.size("shingles") <= _spare(F.col("n"), percent)).select("id")
+    left = materialize(sets.join(likely.union(few).distinct(), "id"), f"{folder}/left")
+    open_sets = materialize(_found_elsewhere(left, percent), f"{folder}/open")
 
     # A partner holds one of any n / 4 + 1 shingles: try those that the fewest groups hold.
     # Shingles of no other group come first of all and need no try.

@@ -25,7 +25,7 @@ from rateframe.sources.tables import table_path
 from rateframe.sources.workspace import materialize, run_folder
 
 PERCENT = 75
-LEAST_HASHES = 4
+GROUPING_HASHES = 4
 
 
 def _spare(n: Column, percent: int) -> Column:
@@ -43,16 +43,17 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _leader_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets and the smallest id that shares one of their least hashes."""
-    hashes = F.array(*(F.array_min(F.transform("shingles", _salted(turn))) for turn in range(LEAST_HASHES)))
-    keys = sets.select("id", F.posexplode(hashes).alias("turn", "least"))
-    leaders = keys.groupBy("turn", "least").agg(F.min("id").alias("leader"))
-    pairs = keys.join(leaders, ["turn", "least"]).where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
-    return _linked(pairs.distinct(), sets, percent)
-
-
-def _salted(turn: int):
-    return lambda shingle: F.xxhash64(shingle, F.lit(turn))
+    """Links between sets and the leaders of the groups that share one of their least hashes.
+
+    Edited copies resemble their original more than each other. The original has the least
+    hashes that most copies kept, so the set whose hashes are commonest leads its group."""
+    keys = sets.select("id", F.posexplode("least").alias("turn", "hash"))
+    common = keys.groupBy("turn", "hash").agg(F.count("*").alias("times")).where("times > 1")
+    standing = keys.join(common, ["turn", "hash"]).groupBy("id").agg(F.sum("times").alias("standing"))
+    keys = keys.where(F.col("turn") < GROUPING_HASHES).join(standing, "id")
+    leaders = keys.groupBy("turn", "hash").agg(F.max(F.struct("standing", "id")).getField("id").alias("leader"))
+    pairs = keys.join(leaders, ["turn", "hash"]).where("id <> leader")
+    return _linked(pairs.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct(), sets, percent)
 
 
 def _found_elsewhere(sets: DataFrame, percent: int) -> DataFrame:

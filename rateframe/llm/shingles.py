@@ -14,6 +14,8 @@ from rateframe.llm.blocks import RollingHash, code_points, lower_ascii, mix, tex
 SHINGLE_WORDS = 5
 #: Shingles whose hash is below this, a third of all, stand for a set in the first pass.
 SAMPLED = np.uint64((1 << 64) // 3)
+LEAST_HASHES = 32
+_SALTS = mix(np.arange(1, LEAST_HASHES + 1, dtype=np.uint64))
 
 
 def text_shingles(texts: list[str], size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -50,14 +52,17 @@ def _digests(found: np.ndarray) -> tuple[int, int]:
 
 
 def shingle_sets(documents: DataFrame, key: str, text: str, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``id`` and the sorted ``shingles`` of every row."""
+    """``id``, the sorted ``shingles`` of every row and their ``least`` value under each of
+    ``LEAST_HASHES`` hash functions."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text):
             found = [np.sort(one.view(np.int64)) for one in text_shingles(texts, size)]
+            least = [[int(mix(one.view(np.uint64) ^ salt).view(np.int64).min()) for salt in _SALTS] if len(one) else [] for one in found]
             offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part.column(key), pa.ListArray.from_arrays(offsets, np.concatenate(found))], names=["id", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.column(key), pa.ListArray.from_arrays(offsets, np.concatenate(found)),
+                                              pa.array(least, pa.list_(pa.int64()))], names=["id", "shingles", "least"])
 
-    return documents.select(key, text).mapInArrow(listed, f"id {dict(documents.dtypes)[key]}, shingles array<long>")
+    return documents.select(key, text).mapInArrow(listed, f"id {dict(documents.dtypes)[key]}, shingles array<long>, least array<long>")
 
 
 def shared_shingles(documents: DataFrame, text: str, size: int = SHINGLE_WORDS) -> DataFrame:

@@ -67,10 +67,11 @@ def offending_features(texts: list[np.ndarray], toxic: np.ndarray, penalty: floa
     A feature's gain is the toxic texts it adds less ``penalty`` for every other text that
     holds it; a cover ends below three texts, or a hundredth of the toxic ones. Texts often
     hold several offending words, so further covers explain them again by other words.
-    Near copies, found by their least feature, count as one text: else whatever they share
-    would seem to offend."""
+    Near copies, found by their least run of five words, count as one text: else whatever
+    they share would seem to offend."""
     size = 1 << BITS
-    _, once = np.unique([features.min() if len(features) else -1 for features in texts], return_index=True)
+    runs = [RollingHash(features[:, 0]).grams(min(5, len(features))) for features in texts]
+    _, once = np.unique(np.array([run.min() if len(features) else 0 for run, features in zip(runs, texts, strict=True)], np.uint64), return_index=True)
     held = [(np.unique(texts[i][:, _TELLING]), toxic[i]) for i in once]
     bad_texts = [features for features, bad in held if bad]
     if not bad_texts:

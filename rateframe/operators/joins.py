@@ -40,12 +40,6 @@ def saved_and_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple
     return saved, saved.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_local(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame | None:
-    """``df`` computed once when it has at most ``max_rows`` rows, else None."""
-    saved, small = saved_and_small(df, max_rows)
-    return saved if small else None
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df`` computed once, marked for broadcast when within ``max_rows`` rows."""
     saved, small = saved_and_small(df, max_rows)

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rateframe.functions.hashing import seeded_bucket
 from rateframe.functions.text import normalize, scrub
 from rateframe.operators import filters
 from rateframe.operators.fences import group_fence_stats
 from rateframe.operators.quantiles import group_summary
 from rateframe.operators.stats import profile_missing
 from rateframe.plans import recipes, sql_text
+from rateframe.operators.splits import keyed_split
 from rateframe.sources.schemas import CLEANED_RELEASE
 from rateframe.sources.tables import survey_rates
 from rateframe.sources.text_files import read_csv, write_csv
@@ -287,8 +287,7 @@ FROM c WHERE state IS NOT NULL GROUP BY state
 def split_by_key(df: DataFrame, key: str = recipes.ROW_KEY, test_percent: int = 20,
                  seed: int = 42) -> DataFrame:
     """Add ``split``: 'test' when the seeded MD5 bucket of ``key`` is in the top percent."""
-    bucket = seeded_bucket(key, seed)
-    return df.withColumn("split", F.when(bucket >= 100 - test_percent, "test").otherwise("train"))
+    return keyed_split(df, key, test_percent, seed)
 
 
 def write_train_test_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

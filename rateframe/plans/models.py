@@ -215,9 +215,10 @@ def forest_rate_regression(spark: SparkSession, data_dir: str, trees: int = 100)
     """Random forest of fully grown regression trees on the education code; holdout errors."""
     rows = education_model_rows(spark, data_dir)
     train = assemble(rows.where(F.col("split") == "train"), ["x"])
+    levels = rows.select("x").distinct().count()  # a bin for each code, so no levels merge
     forest = RandomForestRegressor(featuresCol="features", labelCol="obesity_rate", numTrees=trees,
                                    maxDepth=30, featureSubsetStrategy="all", seed=SEED,
-                                   minInstancesPerNode=1, maxBins=64).fit(train)
+                                   minInstancesPerNode=1, maxBins=max(32, levels + 1)).fit(train)
     test = forest.transform(assemble(rows.where(F.col("split") == "test"), ["x"]))
     err = scalar_row(metrics.regression_metrics(test, "obesity_rate", "prediction"))
     importance = float(forest.featureImportances.toArray()[0])

@@ -2,7 +2,7 @@
 
 Arriving release rows pass the app cleaning rules; a row equal (over the eight
 cleaned, unscrubbed columns) to one already emitted is dropped whenever it arrives.
-The de-duplication state holds a 128-bit hash of those columns per distinct row, not
+The de-duplication state holds an MD5 hash of those columns per distinct row, not
 the row itself. The cleaned rows are appended to a Parquet table with exactly-once
 file-sink semantics, and the running aggregate keeps one row per (state, year).
 """

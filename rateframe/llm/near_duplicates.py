@@ -9,8 +9,8 @@ Two documents link if their shingle sets have a Jaccard similarity of at least
 3. Similar sets are put in groups: each is compared with the leaders of the groups that
    share a least hash with it, and what links is connected.
 4. The matrix of groups and the shingles their members hold, each once a group, bounds how
-   much of a set any other group can cover. Only groups that could cover enough are opened
-   and their members compared one by one.
+   much of a set any other group can cover. Only groups that could cover enough are opened,
+   and of their members those whose size fits that bound are compared one by one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from rateframe.sources.tables import table_path
 from rateframe.sources.workspace import materialize, run_folder
 
 PERCENT = 75
-GROUPING_HASHES = 4
 
 
 def _spare(n: Column, percent: int) -> Column:
@@ -33,6 +32,11 @@ def _spare(n: Column, percent: int) -> Column:
     return F.floor(n * (100 - percent) / 100)
 
 
+def _spare_of_smaller(n: Column, percent: int) -> Column:
+    """How many of a set's ``n`` shingles a linked set of the same size or larger may lack."""
+    return F.floor(n * (100 - percent) / (100 + percent))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough, compared exactly."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("own"))
@@ -45,12 +49,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _leader_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between sets and the leaders of the groups that share one of their least hashes.
 
-    Edited copies resemble their original more than each other. The original has the least
-    hashes that most copies kept, so the set whose hashes are commonest leads its group."""
+    Edited copies resemble their original more than each other. What most copies kept is the
+    original's, so the set whose shingles are commonest leads its group. With only two sets
+    in a group it does not matter which one leads."""
     keys = sets.select("id", F.posexplode("least").alias("turn", "hash"))
-    common = keys.groupBy("turn", "hash").agg(F.count("*").alias("times")).where("times > 1")
-    standing = keys.join(common, ["turn", "hash"]).groupBy("id").agg(F.sum("times").alias("standing"))
-    keys = keys.where(F.col("turn") < GROUPING_HASHES).join(standing, "id")
+    crowded = keys.groupBy("turn", "hash").agg(F.count("*").alias("times")).where("times > 2")
+    several = keys.join(crowded, ["turn", "hash"]).select("id").distinct()
+    held = sets.join(several, "id").select("id", F.explode("shingles").alias("shingle"))
+    times = held.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    standing = held.join(times, "shingle").groupBy("id").agg(F.sum("times").alias("standing"))
+    keys = keys.join(standing, "id", "left")
     leaders = keys.groupBy("turn", "hash").agg(F.max(F.struct("standing", "id")).getField("id").alias("leader"))
     pairs = keys.join(leaders, ["turn", "hash"]).where("id <> leader")
     return _linked(pairs.select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct(), sets, percent)
@@ -76,17 +84,24 @@ def _links_between_groups(sets: DataFrame, percent: int) -> DataFrame:
     left = materialize(sets.join(likely.union(few).distinct(), "id"), f"{folder}/left")
     open_sets = materialize(_found_elsewhere(left, percent), f"{folder}/open")
 
-    # A partner holds one of any n / 4 + 1 shingles: try those that the fewest groups hold.
-    # Shingles of no other group come first of all and need no try.
-    tries = F.slice("found", F.lit(1), (_spare(F.col("n"), percent) + 1 - (F.col("n") - F.size("found"))).cast("int"))
-    probes = open_sets.select("id", "group", F.explode(tries).alias("probe")).select("id", "group", F.col("probe.shingle").alias("shingle"))
+    # Order the shingles of all sets alike, those of no other group first, then those of few.
+    # The first shingle that two similar sets share is among the first n / 4 + 1 of the larger
+    # set and the first n / 7 + 1 of the smaller one, so only larger sets look for partners.
+    # Copies with more edits than that begin with shingles of their own and meet nobody.
+    absent = F.col("n") - F.size("found")
+    first = lambda lacking: F.slice("found", F.lit(1), F.greatest(lacking + 1 - absent, F.lit(0)).cast("int"))
+    probes = open_sets.select("id", "group", F.explode(first(_spare(F.col("n"), percent))).alias("probe")).select("id", "group", "probe.shingle")
+    offered = open_sets.select(F.col("group").alias("other"), F.explode(first(_spare_of_smaller(F.col("n"), percent))).alias("offer"))
+    candidates = (probes.join(offered.select("other", "offer.shingle").distinct(), "shingle")
+                  .where("other <> group").select("id", "other").distinct())
     matrix = open_sets.select(F.col("group").alias("other"), F.explode("found.shingle").alias("shingle")).distinct()
-    candidates = probes.join(matrix, "shingle").where("other <> group").select("id", "other").distinct()
     covered = (candidates.join(open_sets.select("id", "n", F.explode("found.shingle").alias("shingle")), "id")
                .join(matrix, ["other", "shingle"]).groupBy("id", "n", "other").agg(F.count("*").alias("covered")))
     opened = covered.where(F.col("covered") >= F.col("n") - _spare(F.col("n"), percent))
     members = open_sets.select(F.col("id").alias("member"), F.col("group").alias("other"), F.col("n").alias("size"))
-    fitting = (F.col("size") * 100 >= F.col("n") * percent) & (F.col("n") * 100 >= F.col("size") * percent)
+    # What the group covers bounds the overlap with each member, and so the member's size.
+    fitting = ((F.col("size") <= F.col("n")) & (F.col("size") * 100 >= F.col("n") * percent)
+               & ((F.col("size") + F.col("n")) * percent <= F.col("covered") * (100 + percent)))
     pairs = opened.join(members, "other").where(fitting).select(F.least("id", "member").alias("a"), F.greatest("id", "member").alias("b"))
     return _linked(pairs.distinct(), sets, percent)
 

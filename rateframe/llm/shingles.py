@@ -14,7 +14,7 @@ from rateframe.llm.blocks import RollingHash, code_points, lower_ascii, mix, tex
 SHINGLE_WORDS = 5
 #: Shingles whose hash is below this, a third of all, stand for a set in the first pass.
 SAMPLED = np.uint64((1 << 64) // 3)
-LEAST_HASHES = 32
+LEAST_HASHES = 4
 _SALTS = mix(np.arange(1, LEAST_HASHES + 1, dtype=np.uint64))
 
 

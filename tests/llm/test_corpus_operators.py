@@ -48,21 +48,41 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def components(sets: dict[int, set]) -> dict[int, int]:
+    """The smallest key reachable from every key, from a comparison of all pairs."""
+    links = [(a, b) for a, b in itertools.combinations(sets, 2)
+             if sets[a] & sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    least, before = {key: key for key in sets}, None
+    while least != before:
+        before = dict(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
 def test_near_duplicates_match_all_pairs(spark, texts):
     sets = {key: shingles(text) for key, text in texts}
-    parent = {key: key for key in sets}
-    for _ in sets:  # enough rounds for any path
-        for a, b in itertools.combinations(sets, 2):
-            common = len(sets[a] & sets[b])
-            if common and 100 * common >= 75 * len(sets[a] | sets[b]):
-                parent[a] = parent[b] = min(parent[a], parent[b])
-        if len(sets) > 5 and all(parent[parent[key]] == parent[key] for key in sets):
-            break
+    least = components(sets)
     found = near_duplicates.near_duplicate_components(frame(spark, texts + texts[:3] + [(None, "oak elm")])).collect()
-    assert {(row.doc_id, row.n_shingles, row.component_id) for row in found} == {(key, len(sets[key]), parent[key]) for key in sets}
+    assert {(row.doc_id, row.n_shingles, row.component_id) for row in found} == {(key, len(sets[key]), least[key]) for key in sets}
     assert len(found) == len(texts)
 
 
+def test_near_duplicates_among_many_copies_with_few_and_many_edits(spark):
+    chance = random.Random(8)
+    source = [f"{word}{i}" for i, word in enumerate(sentence(chance, 90).split())]
+    rows = []
+    for key in range(150):
+        words = source[: chance.choice([90, 90, 80, 72, 66])]
+        for _ in range(key % 6):
+            words[chance.randrange(len(words))] = f"edit{chance.randrange(40)}"
+        rows.append((key, " ".join(words)))
+    least = components({key: shingles(text) for key, text in rows})
+    assert 5 < len(set(least.values())) < 140
+    found = near_duplicates.near_duplicate_components(frame(spark, rows)).collect()
+    assert {row.doc_id: row.component_id for row in found} == least
+
+
 def test_benchmark_passages_match_every_window(spark, texts):
     items = [(1, texts[3][1]), (2, "zzz " + texts[5][1] + " zzz"), (3, "oak elm"), (4, None), (5, "")]
     found = decontamination.find_benchmark_passages(frame(spark, texts), frame(spark, items, "item_id long, text string")).collect()

@@ -19,6 +19,7 @@ from rateframe.operators.joins import checked_broadcast
 ACTIONS = ("update", "retract")
 REVISED_VALUES = ["data_value", "low_confidence_limit", "high_confidence_limit", "sample_size",
                   "data_value_footnote"]
+RETRACTED = "retracted"
 LATEST_COLUMNS = ["record_id", "revision_id", "published_at", "action", "data_value",
                   "low_confidence_limit", "high_confidence_limit", "sample_size"]
 
@@ -73,27 +74,41 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("revision_id", "record_id", "reason")
 
 
-def apply_latest(records: DataFrame, latest: DataFrame) -> DataFrame:
-    """Merge the latest revisions into ``records`` (one row per record_id).
+def unrevised(records: DataFrame) -> DataFrame:
+    """``records`` with the marks of a table that revisions are merged into, all unset."""
+    return records.withColumns({"revision_id": F.lit(None).cast("long"), "published_at": F.lit(None).cast("timestamp"),
+                                RETRACTED: F.lit(False)})
 
-    Retracted records are removed; updated records take the revised values (NULL
-    included) and name the revision in ``revision_id`` and ``published_at``; the rest
-    keep their values with those two columns NULL. Every other column is unchanged.
-    The revisions are computed once and broadcast when within the size bound, so the
-    wide record rows are not shuffled for the merge; beyond it they are joined by key.
+
+def current_records(marked: DataFrame) -> DataFrame:
+    """The records of a marked table that no revision has withdrawn."""
+    return marked.where(~F.col(RETRACTED)).drop(RETRACTED)
+
+
+def newer_than_applied(marked: DataFrame, latest: DataFrame, partition_column: str) -> DataFrame:
+    """The rows of ``latest`` that follow the revision already applied to their record, with
+    the record's ``partition_column``."""
+    applied = marked.select("record_id", partition_column, F.struct("published_at", "revision_id").alias("_applied"))
+    return (applied.join(latest, "record_id").where(F.struct("published_at", "revision_id") > F.col("_applied"))
+                   .select(partition_column, *latest.columns))
+
+
+def apply_latest(marked: DataFrame, latest: DataFrame) -> DataFrame:
+    """Merge the latest revisions into a marked table (one row per record_id).
+
+    Updated records take the revised values (NULL included); retracted ones keep theirs and
+    are marked, so later revisions still know them and may restore them. Both name the
+    revision in ``revision_id`` and ``published_at``. All other records, with their marks,
+    and every other column stay as they are. The revisions are computed once and broadcast
+    when within the size bound, so the wide record rows are not shuffled for the merge;
+    beyond it they are joined by key.
     """
-    rev = checked_broadcast(latest).select("record_id", F.col("action").alias("_action"),
-                        F.col("revision_id").alias("_revision_id"),
-                        F.col("published_at").alias("_published_at"),
-                        *[F.col(c).alias(f"_rev_{c}") for c in REVISED_VALUES])
-    base = records.drop("revision_id", "published_at")
-    joined = base.join(rev, "record_id", "left").where(
-        F.col("_action").isNull() | (F.col("_action") != "retract"))
-    updated = F.col("_action") == "update"
-    merged = joined.withColumns({c: F.when(updated, F.col(f"_rev_{c}")).otherwise(F.col(c))
-                                 for c in REVISED_VALUES})
-    merged = merged.withColumns({
-        "revision_id": F.when(updated, F.col("_revision_id")),
-        "published_at": F.when(updated, F.col("_published_at")),
+    rev = checked_broadcast(latest.select("record_id", *[F.col(c).alias(f"_rev_{c}") for c in
+                                                         ["action", "revision_id", "published_at", *REVISED_VALUES]]))
+    revised, updated = F.col("_rev_action").isNotNull(), F.col("_rev_action") == "update"
+    merged = marked.join(rev, "record_id", "left").withColumns({
+        **{c: F.when(updated, F.col(f"_rev_{c}")).otherwise(F.col(c)) for c in REVISED_VALUES},
+        **{c: F.when(revised, F.col(f"_rev_{c}")).otherwise(F.col(c)) for c in ("revision_id", "published_at")},
+        RETRACTED: F.when(revised, ~updated).otherwise(F.col(RETRACTED)),
     })
-    return merged.select(*base.columns, "revision_id", "published_at")
+    return merged.select(*marked.columns)

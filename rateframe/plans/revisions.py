@@ -1,9 +1,10 @@
 """Ingest, catalogue checks and revision jobs.
 
-``merge_revisions`` maintains a stored survey table in place: the latest valid
-revisions rewrite only the ``year_start`` partitions that hold revised records (Spark's
-dynamic partition overwrite), retracted records disappear, and running it again with
-the same revisions leaves the table unchanged.
+``merge_revisions`` maintains a stored survey table in place: valid revisions newer than
+those applied before rewrite only the ``year_start`` partitions that hold their records
+(Spark's dynamic partition overwrite). Retracted records stay in the files with a mark and
+``stored_records`` leaves them out, so a repeated or late revision finds what it refers to
+and changes nothing.
 """
 
 from __future__ import annotations
@@ -147,17 +148,16 @@ def merge_revisions(spark: SparkSession, table: str, revisions: DataFrame, quara
                     partition_column: str = PARTITION_COLUMN) -> None:
     """Merge the latest valid revisions into the stored table at ``table`` in place.
 
-    Only partitions holding revised records are rewritten. Invalid revisions go to
-    ``quarantine`` with their reason. The stored table carries ``revision_id`` and
-    ``published_at`` columns naming the revision applied to each record.
+    Only partitions holding records with a revision newer than the applied one are
+    rewritten. Invalid revisions go to ``quarantine`` with their reason. The stored table
+    names the revision applied to each record (``revision_id``, ``published_at``) and marks
+    withdrawn records; read it with ``stored_records``.
     """
     stored = spark.read.parquet(table)
-    classified = rev.classify_revisions(revisions, stored.select("record_id"))
+    classified = rev.classify_revisions(revisions, stored.select("record_id")).checkpoint()
     rev.quarantined(classified).write.mode("overwrite").parquet(quarantine)
-    latest = rev.latest_valid(classified)
-    touched = (stored.select("record_id", partition_column)
-                     .join(latest.select("record_id"), "record_id", "left_semi")
-                     .select(partition_column).distinct().collect())
+    newer = rev.newer_than_applied(stored, rev.latest_valid(classified), partition_column).checkpoint()
+    touched = newer.select(partition_column).distinct().collect()
     if not touched:
         return
     in_touched = None
@@ -166,16 +166,19 @@ def merge_revisions(spark: SparkSession, table: str, revisions: DataFrame, quara
         in_touched = term if in_touched is None else in_touched | term
     # Dynamic partition overwrite writes the new files to a staging folder and swaps
     # the touched partitions in at commit, so the table can be read while it is written.
-    (rev.apply_latest(stored.where(in_touched), latest).write.mode("overwrite")
+    (rev.apply_latest(stored.where(in_touched), newer).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column).parquet(table))
 
 
 def store_records(records: DataFrame, table: str, partition_column: str = PARTITION_COLUMN) -> None:
     """Write one row per record as a stored table ready for ``merge_revisions``."""
-    (records.withColumn("revision_id", F.lit(None).cast("long"))
-            .withColumn("published_at", F.lit(None).cast("timestamp"))
-            .write.mode("overwrite").partitionBy(partition_column).parquet(table))
+    rev.unrevised(records).write.mode("overwrite").partitionBy(partition_column).parquet(table)
+
+
+def stored_records(spark: SparkSession, table: str) -> DataFrame:
+    """The records of a stored table as revised so far, without the retracted ones."""
+    return rev.current_records(spark.read.parquet(table))
 
 
 def apply_rate_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -187,7 +190,7 @@ def apply_rate_revisions(spark: SparkSession, data_dir: str, output: str | None
     folder = output_folder(spark, "apply_rate_revisions", output)
     store_records(one_per_key(survey_rates(spark, data_dir), "record_id"), f"{folder}/table")
     merge_revisions(spark, f"{folder}/table", rate_revisions(spark, data_dir), f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/table").select(*APPLIED_COLUMNS)
+    return stored_records(spark, f"{folder}/table").select(*APPLIED_COLUMNS)
 
 
 APPLY_RATE_REVISIONS_SQL = _CLASSIFIED_SQL + """
@@ -208,7 +211,7 @@ WHERE l.action IS NULL OR l.action <> 'retract'
 def revised_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record with the latest revisions applied (all raw columns)."""
     records = one_per_key(survey_rates(spark, data_dir), "record_id")
-    return rev.apply_latest(records, rev.latest_valid(_classified(spark, data_dir)))
+    return rev.current_records(rev.apply_latest(rev.unrevised(records), rev.latest_valid(_classified(spark, data_dir))))
 
 
 def revised_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:

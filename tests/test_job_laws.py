@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,13 +195,39 @@ def test_approximate_neighbours_beat_the_majority_band(spark, small):
     assert hits / len(rows) > max(counts.values()) / len(rows)
 
 
-def test_revision_merge_is_idempotent(spark, small):
+def test_repeated_revision_merge_changes_neither_table_nor_quarantine(spark, small):
     folder = run_folder(spark, "test_merge")
     first = [tuple(r) for r in revisions.apply_rate_revisions(spark, small, folder).collect()]
     revisions.merge_revisions(spark, f"{folder}/table", revisions.rate_revisions(spark, small),
                               f"{folder}/quarantine_again")
-    again = spark.read.parquet(f"{folder}/table").select(*revisions.APPLIED_COLUMNS)
+    again = revisions.stored_records(spark, f"{folder}/table").select(*revisions.APPLIED_COLUMNS)
     assert_same_rows(again, first)
+    assert_same_rows(spark.read.parquet(f"{folder}/quarantine_again"),
+                     [tuple(r) for r in spark.read.parquet(f"{folder}/quarantine").collect()])
+
+
+def test_revision_batches_merge_in_any_order(spark):
+    folder = run_folder(spark, "test_merge_batches")
+    table = f"{folder}/table"
+    values = "data_value double, low_confidence_limit double, high_confidence_limit double, sample_size long, data_value_footnote string"
+    records = spark.createDataFrame([(i, year, 10.0 * i, None, None, 5, None) for i, year in ((1, 2011), (2, 2012), (3, 2012), (4, None))],
+                                    f"record_id long, year_start int, {values}")
+    revisions.store_records(records, table)
+
+    def merge(*batch):
+        rows = [(number, record, datetime(year, 1, 1), action, value, None, None, 9, None) for number, record, year, action, value in batch]
+        revisions.merge_revisions(spark, table, spark.createDataFrame(
+            rows, f"revision_id long, record_id long, published_at timestamp, action string, {values}"), f"{folder}/quarantine")
+        kept = revisions.stored_records(spark, table).select("record_id", "data_value", "revision_id").collect()
+        return sorted(tuple(row) for row in kept), spark.read.parquet(f"{folder}/quarantine").count()
+
+    # the only record of its year is withdrawn
+    assert merge((10, 1, 2024, "retract", None), (11, 2, 2025, "update", 21.0)) == ([(2, 21.0, 11), (3, 30.0, None), (4, 40.0, None)], 0)
+    # another batch leaves earlier marks; an older revision and one of a withdrawn record change nothing
+    assert merge((8, 2, 2023, "update", 1.0), (9, 1, 2023, "update", 1.0), (12, 3, 2024, "update", 31.0), (13, 7, 2024, "retract", None)) == (
+        [(2, 21.0, 11), (3, 31.0, 12), (4, 40.0, None)], 1)
+    # a newer update restores a withdrawn record
+    assert merge((14, 1, 2026, "update", 11.0), (15, 4, 2026, "retract", None)) == ([(1, 11.0, 14), (2, 21.0, 11), (3, 31.0, 12)], 0)
 
 
 def test_ingest_counts_add_up(spark, small):

@@ -46,11 +46,11 @@ def classify_revisions(revisions: DataFrame, record_ids: DataFrame, small_batch:
 
     ``record_ids`` holds the ``record_id`` values of the survey table (any repeats).
     With ``small_batch`` (a micro-batch of revisions) the batch's record keys are
-    broadcast and the survey keys are filtered against them, so the large key table
-    is scanned but never shuffled.
+    broadcast when within the size bound and the survey keys are filtered against them,
+    so the large key table is scanned but not shuffled.
     """
     if small_batch:
-        wanted = F.broadcast(revisions.select("record_id").distinct())
+        wanted = checked_broadcast(revisions.select("record_id").distinct())
         record_ids = record_ids.select("record_id").join(wanted, "record_id", "left_semi")
     known = record_ids.select("record_id").distinct().withColumn("_known", F.lit(True))
     one = revisions.dropDuplicates(["revision_id"]).withColumn("action", normalized_action())

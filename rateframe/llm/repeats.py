@@ -1,10 +1,19 @@
-"""Removing sentences and lines that repeat across a corpus.
+"""Removing passages, sentences and lines that repeat across a corpus.
 
-Texts are cut at line ends and after sentence marks. Each unit is normalised to its
-lower-case words and hashed; digests are grouped over the whole corpus, the occurrence in
-the smallest document id (then the smallest offset) stays and all others are reported
-with their offsets in the original text. Units of fewer than ``MIN_WORDS`` words recur by
-chance and are left alone.
+Two kinds of units are compared, by the hashes of their lower-case words:
+
+* sentences and lines, cut at line ends and after sentence marks. Those of fewer than
+  ``MIN_WORDS`` words recur by chance and only count together with the sentence after them;
+* every run of ``PASSAGE`` words, wherever it starts. So each stretch of at least that many
+  words that was seen before is found whole.
+
+Of equal units the occurrence in the smallest document id (then the smallest offset) stays;
+all others are reported with their offsets in the original text. In scripts without blanks
+each character is a word, and two of them count as one towards ``MIN_WORDS``.
+
+Most runs of words occur once. Of the shorter runs inside each passage the one with the least
+hash stands for it, and equal passages have the same. These are counted first, and only
+passages whose least run occurs again are compared.
 """
 
 from __future__ import annotations
@@ -13,40 +22,130 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateframe.llm.blocks import RollingHash, code_points, letter_words, mix, text_blocks
 from rateframe.sources.tables import table_path
 
 MIN_WORDS = 5
+PASSAGE = 50
+#: Bits that mark the runs seen again. Where two runs share a bit, more passages are compared.
+MARKS = 1 << 26
 _OTHER = np.uint64(0xA0761D6478BD642F)
+#: First and last characters of scripts written without blanks: Thai to Myanmar, Khmer, kana, Han.
+_UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
 
 def unit_bounds(codes: np.ndarray) -> np.ndarray:
-    """Where units end: after a line feed, and after a blank that follows . ! or ?"""
+    """Where units end: after a line feed, after a blank that follows . ! or ?, and after
+    their full-width forms."""
     blank = np.flatnonzero(codes == 32)
     blank = blank[blank > 0]
     marks = codes[blank - 1]
-    ends = np.concatenate([np.flatnonzero(codes == 10), blank[(marks == 46) | (marks == 33) | (marks == 63)]]) + 1
+    ends = np.concatenate([np.flatnonzero((codes == 10) | (codes == 0x3002) | (codes == 0xFF01) | (codes == 0xFF1F)),
+                           blank[(marks == 46) | (marks == 33) | (marks == 63)]]) + 1
     return np.concatenate([np.zeros(1, np.int64), np.sort(ends)])
 
 
-def text_units(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Every unit of at least ``min_words`` words: ``key``, its ``start`` and ``end`` in code
-    points (from its first word to its last) and two independent 64-bit digests."""
+def _split_unspaced(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, with characters of unspaced scripts as words of their
+    own, and whether each is such a character."""
+    single = np.zeros(len(codes) + 1, bool)
+    if codes.max(initial=0) >= _UNSPACED[0][0]:
+        for low, high in _UNSPACED:
+            single[:-1] |= (codes >= low) & (codes <= high)
+    if not single.any():
+        return begins, ends, np.zeros(len(begins), bool)
+    edges = np.zeros(len(codes) + 1, np.int8)
+    edges[begins] = 1
+    edges[ends] -= 1
+    inside = np.cumsum(edges, dtype=np.int8) > 0
+    before = np.concatenate([[False], single[:-1]])
+    cuts = np.flatnonzero(inside & (single | before))
+    begins, ends = np.union1d(begins, cuts), np.union1d(ends, cuts[np.concatenate([[False], inside[:-1]])[cuts]])
+    return begins, ends, single[begins]
+
+
+def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``size`` neighbours."""
+    width = 1
+    while 2 * width <= size:
+        values, width = pick(values[:-width], values[width:]), 2 * width
+    return pick(values[: len(values) - (size - width)], values[size - width:])
+
+
+class _Words:
+    """The words of a block of texts, their hashes, and the passages they form."""
+
+    def __init__(self, texts: list[str], passage: int):
+        self.codes, self.starts = code_points(texts)
+        lower, begins, ends = letter_words(self.codes)
+        self.begins, self.ends, self.single = _split_unspaced(self.codes, begins, ends)
+        self.own = RollingHash(lower).slices(self.begins, self.ends)
+        self.hashes, self.passage, self.run = RollingHash(self.own), passage, (passage + 1) // 2
+        self.row = np.searchsorted(self.starts, self.begins, "right") - 1
+
+    def least_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every run, and of every passage the least of them; 0 where a passage
+        would reach into the next text."""
+        if len(self.own) < self.passage:
+            return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        runs = self.hashes.grams(self.run)
+        whole = self.row[: len(self.row) - self.passage + 1] == self.row[self.passage - 1:]
+        return runs, np.where(whole, _sliding(runs, self.passage - self.run + 1, np.minimum), np.uint64(0))
+
+
+def repeated_runs(documents: DataFrame, text: str = "text", passage: int = PASSAGE) -> np.ndarray:
+    """A bit for every hash, modulo ``MARKS``, of a run that is the least of a passage and
+    occurs more than once."""
+    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_blocks(batches, text):
+            words = _Words(texts, passage)
+            runs, least = words.least_runs()
+            if len(least):
+                none = np.zeros(passage - words.run, np.uint64)
+                chosen = runs[_sliding(np.concatenate([none, least, none]), len(none) + 1, np.maximum) == runs]
+                yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64))], names=["run"])
+
+    again = documents.select(text).mapInArrow(least, "run long").groupBy("run").count().where("count > 1")
+    slot = F.pmod("run", F.lit(MARKS)) + 1  # Spark numbers bits and buckets from 1
+    held = again.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for bucket, bits in held.collect():  # at most MARKS bits
+        marks[(bucket - 1) * len(bits): bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    return marks
+
+
+def _marked(marks: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    slot = runs.view(np.int64) % MARKS
+    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+
+def text_units(documents: DataFrame, marks: np.ndarray, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
+               passage: int = PASSAGE) -> DataFrame:
+    """Every sentence or line of at least ``min_words`` words, the same with the shorter ones
+    before it, and every passage whose least run is in ``marks``: ``key``, ``start`` and
+    ``end`` in code points (from first word to last) and two independent 64-bit digests."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text):
-            codes, starts = code_points(texts)
-            lower, begins, ends = letter_words(codes)
-            own = RollingHash(lower).slices(begins, ends)
-            edges = np.searchsorted(begins, unit_bounds(codes))
+            words = _Words(texts, passage)
+            edges = np.searchsorted(words.begins, unit_bounds(words.codes))
             first, last = edges[:-1], edges[1:]
-            long_enough = last - first >= min_words
+            first, last = first[last > first], last[last > first]
+            halves = np.concatenate([[0], np.cumsum(2 - words.single)])
+            long_enough = halves[last] - halves[first] >= 2 * min_words
             first, last = first[long_enough], last[long_enough]
-            row = np.searchsorted(starts, begins[first], "right") - 1
-            columns = (begins[first] - starts[row], ends[last - 1] - starts[row],
-                       RollingHash(own).slices(first, last).view(np.int64), RollingHash(mix(own ^ _OTHER)).slices(first, last).view(np.int64))
+            if len(first):  # from the end of the long unit before, or the start of the text
+                led = np.maximum(np.concatenate([[0], last[:-1]]), np.searchsorted(words.begins, words.starts[words.row[first]]))
+                short = led < first
+                first, last = np.concatenate([first, led[short]]), np.concatenate([last, last[short]])
+            least = words.least_runs()[1]
+            again = np.flatnonzero((least > 0) & _marked(marks, least))
+            first, last = np.concatenate([first, again]), np.concatenate([last, again + passage])
+            row = words.row[first]
+            columns = (words.begins[first] - words.starts[row], words.ends[last - 1] - words.starts[row], words.hashes.slices(first, last).view(np.int64),
+                       RollingHash(mix(words.own ^ _OTHER)).slices(first, last).view(np.int64))
             yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(row)), *(pa.array(x, pa.int64()) for x in columns)],
                                              names=[key, "start", "end", "digest", "other_digest"])
 
@@ -54,18 +153,27 @@ def text_units(documents: DataFrame, key: str = "doc_id", text: str = "text", mi
     return documents.select(key, text).mapInArrow(cut, f"{key} {kind}, start long, end long, digest long, other_digest long")
 
 
-def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """A row for every unit to remove: ``key``, ``start``, ``end`` and ``kept_in``, the
-    document whose occurrence stays.
+def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, passage: int = PASSAGE) -> DataFrame:
+    """A row for every stretch to remove: ``key``, ``start``, ``end`` and ``kept_in``, the
+    document with the first occurrence. Stretches of a document do not overlap.
 
     Null and empty texts have no units; rows without a key take no part. Copies of a whole
-    row are one occurrence. Other columns are not read."""
-    units = text_units(documents.where(F.col(key).isNotNull()), key, text, min_words)
-    place = F.struct(key, "start")
+    row are one occurrence. A passage that overlaps its own first occurrence stays. Other
+    columns are not read."""
+    documents = documents.where(F.col(key).isNotNull())
+    units = text_units(documents, repeated_runs(documents, text, passage), key, text, min_words, passage)
+    place = F.struct(key, "start", "end")
     firsts = (units.groupBy("digest", "other_digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
               .where(F.col("kept") != F.col("last")).drop("last"))
-    return (units.join(firsts, ["digest", "other_digest"]).where(place != F.col("kept"))
-            .select(key, "start", "end", F.col(f"kept.{key}").alias("kept_in")))
+    apart = (F.col(f"kept.{key}") != F.col(key)) | (F.col("kept.end") <= F.col("start"))
+    found = units.join(firsts, ["digest", "other_digest"]).where(apart).select(key, "start", "end", F.col(f"kept.{key}").alias("kept_in"))
+    # cut off what earlier stretches cover, then join neighbours that are kept in one document
+    order = Window.partitionBy(key).orderBy("start", F.desc("end"), "kept_in")
+    covered = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    rest = found.withColumn("covered", covered).where(F.col("end") > F.col("covered")).withColumn("start", F.greatest("start", "covered"))
+    joins = (F.col("start") == F.col("covered")) & (F.col("kept_in") == F.lag("kept_in").over(order))
+    runs = rest.withColumn("opens", F.when(joins, 0).otherwise(1)).withColumn("stretch", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(key, "stretch").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.first("kept_in").alias("kept_in")).drop("stretch")
 
 
 def without_repeats(documents: DataFrame, repeats: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,5 +192,5 @@ def without_repeats(documents: DataFrame, repeats: DataFrame, key: str = "doc_id
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every repeated sentence or line of the corpus but its first occurrence."""
+    """Every repeated passage, sentence or line of the corpus but its first occurrence."""
     return find_repeats(spark.read.parquet(table_path(data_dir, "documents")))

@@ -139,6 +139,35 @@ def test_repeats_keep_the_first_occurrence(spark):
     assert clean == {1: f"Once. {line}. Done", 2: "\nmore", 3: "short one. short one.", 4: None}
 
 
+def test_repeated_passages_are_found_whole_wherever_they_lie(spark):
+    chance = random.Random(6)
+    rows = [[f"w{chance.randrange(5000)}" for _ in range(300)] for _ in range(30)]
+    for _ in range(25):  # passages inside one long sentence, with other words around them
+        (source, target), size = sorted(chance.sample(range(30), 2)), chance.randint(40, 120)
+        begin, at = chance.randrange(300 - size), chance.randrange(300 - size)
+        rows[target][at:at + size] = rows[source][begin:begin + size]
+    rows.append(["oak"] * 300)
+    seen, expected = {}, {}
+    for key, words in enumerate(rows):
+        covered = expected[key] = set()
+        for i in range(len(words) - 49):
+            first = seen.setdefault(tuple(words[i:i + 50]), (key, i))
+            if first[0] != key or first[1] + 50 <= i:
+                covered |= set(range(i, i + 50))
+    assert sum(map(len, expected.values())) > 1000
+    documents = frame(spark, [(key, " ".join(["start", str(key), *words])) for key, words in enumerate(rows)])
+    found = repeats.find_repeats(documents)
+    clean = {row.doc_id: row.text.split()[2:] for row in repeats.without_repeats(documents, found).collect()}
+    assert clean == {key: [word for i, word in enumerate(words) if i not in expected[key]] for key, words in enumerate(rows)}
+
+
+def test_repeats_with_short_sentences_and_without_blanks(spark):
+    passage, line = "The oak and the elm stand here. Yes. The fir and the ash stand there.", "森の中に大きな木が立っています。"
+    documents = frame(spark, [(1, f"{passage} One"), (2, f"Two\n{passage} Two"), (3, f"{line}一"), (4, f"二。{line}木。"), (5, "木。")])
+    clean = {row.doc_id: row.text for row in repeats.without_repeats(documents, repeats.find_repeats(documents)).collect()}
+    assert "Yes" in clean[1] and "stand" not in clean[2] and clean[3] == f"{line}一" and clean[4] == "二。。木。" and clean[5] == "木。"
+
+
 def test_word_baseline_matches_counts_and_lattice_matches_enumeration(spark, texts):
     documents = frame(spark, [(key, text, key % 5 != 1) for key, text in texts], "doc_id long, text string, training boolean")
     counts = Counter()

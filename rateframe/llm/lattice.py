@@ -11,22 +11,23 @@ import numpy as np
 
 from rateframe.llm.blocks import RollingHash
 
-LONGEST_PIECE = 7
 BLOCK_CELLS = 1 << 16
 START = "▁"
 _CHARACTERS = 0x110000
 
 
 class Pieces:
-    """The pieces of up to ``LONGEST_PIECE`` characters of a vocabulary, and two more: any one
-    character outside it, and the end of a text. ``logs`` holds the log-probability of each."""
+    """All pieces of a vocabulary, and two more: any one character outside it, and the end of
+    a text. ``logs`` holds the log-probability of each."""
 
     def __init__(self, pieces: list[str]):
-        kept = sorted({piece for piece in pieces if 0 < len(piece) <= LONGEST_PIECE})
+        kept = sorted({piece for piece in pieces if piece})
         own = np.array([int(RollingHash(np.array([ord(c) for c in piece], np.uint32)).grams(len(piece))[0]) for piece in kept], np.uint64)
         order = np.argsort(own)
         self.keys, self.sizes = own[order], np.array([len(piece) for piece in kept])[order]
         self.unknown, self.end = len(kept), len(kept) + 1
+        self.longest = int(self.sizes.max(initial=1))
+        self._by_size = [np.flatnonzero(self.sizes == size) for size in range(1, self.longest + 1)]
         # before any text is seen a piece is as likely as a random string of its length
         self.set_counts(np.append(30.0 ** (1 - self.sizes), [1e-3, 1.0]))
 
@@ -35,19 +36,25 @@ class Pieces:
         smoothed = counts + 1e-6 * counts.sum() / len(counts)
         self.logs = np.log(smoothed / smoothed.sum())
 
-    def _found(self, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For every size: the piece at each cell of the matrix and its log-probability."""
-        hashes = RollingHash(matrix.ravel())
-        for size in range(1, LONGEST_PIECE + 1):
-            grams = hashes.grams(size)
-            at = np.minimum(np.searchsorted(self.keys, grams), max(0, len(self.keys) - 1))
-            known = self.keys[at] == grams if len(self.keys) else np.zeros(len(grams), bool)
-            piece, logs = np.full(matrix.size, self.unknown), np.full(matrix.size, -np.inf)
-            piece[: len(grams)][known] = at[known]
-            logs[: len(grams)][known] = self.logs[at[known]]
+    def _found(self, matrix: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Every size and column of the matrix where pieces start: those rows, their pieces
+        and the log-probabilities."""
+        hashes, (count, width) = RollingHash(matrix.ravel()), matrix.shape
+        for size, own in enumerate(self._by_size[:width], 1):
+            grams, keys = hashes.grams(size), self.keys[own]
+            at = np.minimum(np.searchsorted(keys, grams), max(0, len(keys) - 1))
+            known = keys[at] == grams if len(keys) else np.zeros(len(grams), bool)
+            cells = np.flatnonzero(known) if size > 1 else np.arange(len(grams))
+            piece = own[at[cells]] if len(keys) else np.full(len(cells), self.unknown)
             if size == 1:
-                logs[piece == self.unknown] = self.logs[self.unknown] - np.log(_CHARACTERS)
-            yield piece.reshape(matrix.shape), logs.reshape(matrix.shape)
+                piece = np.where(known, piece, self.unknown)
+            logs = self.logs[piece] - np.where(piece == self.unknown, np.log(_CHARACTERS), 0)
+            rows, columns = np.divmod(cells, width)
+            order = np.argsort(columns, kind="stable")
+            edges = np.searchsorted(columns[order], np.arange(width + 1))
+            for column in np.flatnonzero(np.diff(edges)):
+                held = order[edges[column]:edges[column + 1]]
+                yield size, int(column), rows[held], piece[held], logs[held]
 
     def words(self, words: list[str], times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of every word; and, if ``times`` gives how often each occurs, the
@@ -68,29 +75,23 @@ class Pieces:
         width = int(lengths.max()) + 1  # one empty column keeps pieces from reaching the next row
         matrix = np.zeros((len(words), width), np.uint32)
         matrix[np.arange(width) < lengths[:, None]] = np.frombuffer("".join(START + word for word in words).encode("utf-32-le", "surrogatepass"), np.uint32)
-        found = [(piece.T, logs.T.copy()) for piece, logs in self._found(matrix)]
+        starting = [[] for _ in range(width)]
+        for size, column, *held in self._found(matrix):
+            starting[column].append((size, *held))
         rows = np.arange(len(words))
-        forward = np.full((width + LONGEST_PIECE, len(words)), -np.inf)
+        forward = np.full((width + self.longest, len(words)), -np.inf)
         forward[0] = 0
-        for place in range(1, width):
-            forward[place] = _log_sum([forward[place - size] + found[size - 1][1][place - size] for size in range(1, min(place, LONGEST_PIECE) + 1)])
+        for place in range(width - 1):
+            for size, own, _, logs in starting[place]:
+                forward[place + size, own] = np.logaddexp(forward[place + size, own], forward[place, own] + logs)
         total = forward[lengths, rows]
         if times is not None:
             backward = np.full_like(forward, -np.inf)
             backward[lengths, rows] = 0
             for place in range(width - 2, -1, -1):
-                onward = [found[size - 1][1][place] + backward[place + size] for size in range(1, LONGEST_PIECE + 1)]
-                backward[place] = np.where(lengths == place, 0, _log_sum(onward))
-                for size, after in enumerate(onward):
-                    used = np.flatnonzero(after > -np.inf)
-                    shares = np.exp(forward[place, used] + after[used] - total[used]) * times[used]
-                    counts += np.bincount(found[size][0][place, used], shares, minlength=len(counts))
+                for size, own, piece, logs in starting[place]:
+                    after = logs + backward[place + size, own]
+                    backward[place, own] = np.logaddexp(backward[place, own], after)
+                    shares = np.exp(forward[place, own] + after - total[own]) * times[own]
+                    np.add.at(counts, piece, shares)
         return total
-
-
-def _log_sum(terms: list[np.ndarray]) -> np.ndarray:
-    stacked = np.stack(terms)
-    most = stacked.max(axis=0)
-    most = np.where(np.isfinite(most), most, 0)
-    with np.errstate(divide="ignore"):
-        return most + np.log(np.exp(stacked - most).sum(axis=0))

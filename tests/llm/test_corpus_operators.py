@@ -185,6 +185,19 @@ def test_word_baseline_matches_counts_and_lattice_matches_enumeration(spark, tex
     assert odds["▁"] > 0 and math.exp(model.words(["oak"])[0][0]) > odds["▁"] * 1e-6
 
 
+def test_lattice_sums_over_pieces_of_any_length():
+    pieces = ["▁", "▁ever", "ever", "green", "▁evergreens", "e", "v", "r", "g", "n", "s"]
+    model = Pieces(pieces)
+    model.set_counts(np.ones(len(pieces) + 2))
+
+    def total(text: str) -> float:
+        return 1.0 if not text else math.exp(model.logs[0]) * sum(total(text[len(piece):]) for piece in pieces if text.startswith(piece))
+
+    logs, expected = model.words(["evergreens", "ever"], np.ones(2))
+    assert np.exp(logs) == pytest.approx([total("▁evergreens"), total("▁ever")])
+    assert expected[list(model.sizes).index(11)] == pytest.approx(math.exp(model.logs[0]) / total("▁evergreens"))
+
+
 def test_chain_marginals_match_enumeration():
     chance = np.random.default_rng(0)
     emissions, transitions, first = chance.normal(size=(6, 2)), chance.normal(size=(2, 2)), np.array([1, 0, 0, 1, 0, 0], bool)

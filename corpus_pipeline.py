@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateframe.llm.decontamination import find_benchmark_passages
+from rateframe.llm.decontamination import WINDOW, find_benchmark_passages, item_words
 from rateframe.llm.near_duplicates import near_duplicate_components
 from rateframe.llm.packing import TOKENIZER, pack_documents
 from rateframe.llm.personal import fit_field, mask_personal_data
@@ -35,8 +35,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    """Drop documents that hold a full window of words of a benchmark item.
+
+    Shorter items, such as a one-word answer, also occur in clean documents and drop none."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    found = find_benchmark_passages(docs, benchmark.where(F.size(item_words(F.col("text"))) >= WINDOW))
     return drop_documents(docs, found.where("n_hit > 0"))
 
 

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rateframe.llm import decontamination, language, likelihood, near_duplicates, neighbours, packing, personal, quality, repeats, toxicity
 from rateframe.llm.chains import marginals
 from rateframe.llm.lattice import Pieces
@@ -100,6 +101,14 @@ def test_benchmark_passages_match_every_window(spark, texts):
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(held)), row
 
 
+def test_short_benchmark_items_drop_no_documents(spark, scratch):
+    item = "the oak and the elm stand here by the old gate"
+    frame(spark, [(1, "yes"), (2, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    documents = frame(spark, [(1, "yes the oak stands"), (2, f"see {item} now"), (3, None)])
+    kept = corpus_pipeline.drop_benchmark_copies(spark, documents, scratch).collect()
+    assert sorted(row.doc_id for row in kept) == [1, 3]
+
+
 def test_vector_search_matches_all_scores(spark):
     chance = np.random.default_rng(1)
     rows = [(i, [float(x) for x in chance.normal(0, 0.2, 6)]) for i in range(120)] + [(200, None), (201, [None] * 6), (202, [math.nan] * 6)]

@@ -5,8 +5,8 @@ digits and the words before them. Dynamic programming over the bounded segments
 boundaries and kinds together. Spans of fixed formats (see patterns) are always reported;
 the field adds segments elsewhere, such as keys and passwords, which have no fixed format.
 
-Only words that hold a digit or an at sign, and their neighbours, can be part of a segment,
-so each text is reduced to the windows around such words. The field is trained on at most
+A segment starts and ends with a word that holds a digit or an at sign, or is a value assigned
+to a name such as password, so each text is reduced to the windows around such words. The field is trained on at most
 ``TRAINING_WINDOWS`` windows, tagged with the formatted spans, with access keys and with values
 assigned to names such as password or token.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from rateframe.llm.patterns import KINDS, Span, formatted_spans, passes_luhn
 from rateframe.sources.tables import table_path
 
 ALL_KINDS = (*KINDS, "secret")
-LONGEST = 3
+LONGEST = 6
 MARGIN = 40
 BUCKETS = 1 << 12
 TRAINING_WINDOWS = 1500
@@ -37,14 +38,32 @@ _WORD = re.compile(r"\S+")
 _EDGES = "\"'`<>[]{},;:!?."
 _ACCESS_KEY = re.compile(r"\b([A-Z]{4}[A-Z0-9]{16})\b")
 _ASSIGNED = re.compile(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?([^\s\"',;]{6,})")
+_SECRET_NAMES = ("passw", "secret", "token", "api")
+
+
+def assigned_values(text: str) -> list[tuple[int, int]]:
+    """Start and end of every value assigned to the name of a secret."""
+    lower = text.lower()
+    if not any(name in lower for name in _SECRET_NAMES):  # much faster than the pattern
+        return []
+    spans = [(match.start(1), match.start(1) + len(match[1].rstrip(_EDGES))) for match in _ASSIGNED.finditer(text)]
+    return [span for span in spans if span[0] < span[1]]
 
 
 def marked_windows(text: str) -> list[tuple[int, int]]:
-    """Stretches of whole words around every digit or at sign."""
+    """Stretches of whole words around every digit, at sign or value of a secret's name."""
     windows: list[tuple[int, int]] = []
-    match = _MARK.search(text)
-    while match:
-        start, end = max(0, match.start() - MARGIN), min(len(text), match.end() + MARGIN)
+    values = assigned_values(text)[::-1]
+
+    def following(place: int) -> tuple[int, int] | None:
+        while values and values[-1][0] < place:
+            values.pop()
+        match = _MARK.search(text, place)
+        return min(([match.span()] if match else []) + values[-1:], default=None)
+
+    mark = following(0)
+    while mark:
+        start, end = max(0, mark[0] - MARGIN), min(len(text), mark[1] + MARGIN)
         while start and not text[start - 1].isspace():
             start -= 1
         while end < len(text) and not text[end].isspace():
@@ -53,7 +72,7 @@ def marked_windows(text: str) -> list[tuple[int, int]]:
             windows[-1] = (windows[-1][0], end)
         else:
             windows.append((start, end))
-        match = _MARK.search(text, end)
+        mark = following(end)
     return windows
 
 
@@ -61,12 +80,19 @@ def _segments(text: str) -> tuple[list[tuple[int, int]], dict[tuple[int, int], t
     """The words of a window, and for each candidate (first word, words) its offsets and features."""
     words = [match.span() for match in _WORD.finditer(text)]
     candidates = {}
-    marked = [bool(_MARK.search(text, *word)) for word in words]
+    values = {}  # by the word that holds them
+    for value in assigned_values(text):
+        values[bisect_right(words, (value[0], len(text))) - 1] = value
+    marked = [place in values or bool(_MARK.search(text, *word)) for place, word in enumerate(words)]
     for first in range(len(words)):
         for count in range(1, min(LONGEST, len(words) - first) + 1):
             if not (marked[first] and marked[first + count - 1]):
                 continue
             start, end = words[first][0], words[first + count - 1][1]
+            if count == 1 and first in values:
+                start, end = values[first]
+                candidates[first, count] = start, end, _features(text[start:end], text[words[first][0]:start], text[: words[first][0]], count, True)
+                continue
             while start < end and text[start] in _EDGES:
                 start += 1
             while end > start and text[end - 1] in _EDGES:
@@ -80,14 +106,14 @@ def _segments(text: str) -> tuple[list[tuple[int, int]], dict[tuple[int, int], t
     return words, candidates
 
 
-def _features(own: str, within: str, before: str, count: int) -> np.ndarray:
+def _features(own: str, within: str, before: str, count: int, assigned: bool = False) -> np.ndarray:
     digits, letters = sum(map(str.isdigit, own)), sum(map(str.isalpha, own))
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", "9", own[:200]))
     mixed = len(re.findall(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])", own[:200]))
     known = ["always", f"words {count}", f"shape {shape[:16]}", f"digits {min(digits, 20)}", f"length {min(len(own) // 4, 12)}",
              f"plain {own.isalnum()} {min(len(own) // 8, 4)} {min(mixed, 3)} {letters > 0}", f"start {own[:1] if not own[:1].isalnum() else ''}",
              f"luhn {letters == 0 and 16 <= digits <= 19 and passes_luhn(re.sub('[^0-9]', '', own))}",
-             f"named {within[-1:] in ('=', chr(34)) or before.rstrip()[-1:] == '='}", f"at {'@' in own} {'.' in own}"]
+             f"named {within[-1:] in ('=', chr(34)) or before.rstrip()[-1:] == '='}", f"at {'@' in own} {'.' in own}", f"assigned {assigned}"]
     return np.array([zlib.crc32(feature.encode("utf-8", "surrogatepass")) % BUCKETS for feature in known])
 
 
@@ -155,7 +181,7 @@ class SegmentField:
 def tagged_spans(text: str) -> list[Span]:
     """Training tags: formatted spans, access keys, and values assigned to names of secrets."""
     formatted = formatted_spans(text)
-    secrets = [("secret", *match.span(1)) for pattern in (_ASSIGNED, _ACCESS_KEY) for match in pattern.finditer(text)]
+    secrets = [("secret", *span) for span in [*assigned_values(text), *(match.span(1) for match in _ACCESS_KEY.finditer(text))]]
     return formatted + [span for span in secrets if not _touches(span, formatted)]
 
 
@@ -165,7 +191,7 @@ def _touches(span: Span, others: list[Span]) -> bool:
 
 def all_spans(text: str, field: SegmentField) -> tuple[list[Span], list[Span]]:
     """Formatted spans, and those with the field's added, by kind, then start."""
-    if not _MARK.search(text):
+    if not _MARK.search(text) and not assigned_values(text):
         return [], []
     formatted = formatted_spans(text)
     added = [(kind, start + low, start + high) for start, end in marked_windows(text) for kind, low, high in field.best(text[start:end])]

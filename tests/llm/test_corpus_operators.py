@@ -18,7 +18,7 @@ import corpus_pipeline
 from rateframe.llm import decontamination, language, likelihood, near_duplicates, neighbours, packing, personal, quality, repeats, toxicity
 from rateframe.llm.chains import marginals
 from rateframe.llm.lattice import Pieces
-from rateframe.llm.patterns import formatted_spans
+from rateframe.llm.patterns import formatted_spans, passes_luhn
 
 VOCABULARY = "ash birch cedar elm fir hazel larch maple oak pine rowan willow yew alder beech".split()
 
@@ -234,6 +234,19 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[3] == "write to <email> or password=<secret> now" and masked[90] is None and masked[91] == ""
 
 
+def test_grouped_cards_and_secrets_without_digits_are_found():
+    # made-up credentials and test card numbers
+    chance, windows = random.Random(5), []
+    for i in range(300):
+        digits = "4" + "".join(str(chance.randrange(10)) for _ in range(14))
+        card = next(digits + str(last) for last in range(10) if passes_luhn(digits + str(last)))
+        windows += [f"paid with card {card} on day {i % 28}", f"set password=ab{i}cd34ef now", f"order {i} has {i % 7} parts"]
+    field = personal.SegmentField().train(windows)
+    text = "card 4111 1111 1111 1111 12/27"
+    assert ("card", 5, 24) in personal.all_spans(text, field)[1]
+    assert personal.all_spans("use password=correcthorse here", field)[1] == [("secret", 13, 25)]
+
+
 def test_classifiers_tell_held_out_texts_apart(spark):
     chance = random.Random(3)
     rows = []

@@ -39,7 +39,8 @@ GRID_CELLS, GRID_DOCUMENTS = 2_000_000, 1 << 14
 #: Document ranges opened in one step.
 STEP = 1024
 _TERM = re.compile(rb"[0-9a-z\x80-\xFF]+")
-_BELOW = np.array([[(mask & ((1 << quarter) - 1)).bit_count() for quarter in range(4)] for mask in range(16)], np.int32)
+#: By the four bits of a node and a quarter: that quarter's place among the filled ones, or -1.
+_PLACE = np.array([(mask & ((1 << quarter) - 1)).bit_count() if mask >> quarter & 1 else -1 for mask in range(16) for quarter in range(4)], np.int32)
 _NO_KEY = np.iinfo(np.int64).min
 
 
@@ -60,14 +61,15 @@ class Treap:
         place = (_spread(rows) << np.uint64(1)) | _spread(columns)
         order = np.argsort(place)
         place, greatest = place[order], values[order]
-        self.greatest, self.quarters, self.first = [greatest], [], []
+        self.greatest, self.quarters, self.first = [np.append(0, greatest)], [], []
         for _ in range(self.height):
             above = place >> np.uint64(2)
             first = np.flatnonzero(np.append(True, above[1:] != above[:-1]))
-            self.quarters.append(np.bitwise_or.reduceat(np.uint8(1) << (place & np.uint64(3)).astype(np.uint8), first))
-            self.first.append(first.astype(np.int32))
+            masks = np.bitwise_or.reduceat(np.uint8(1) << (place & np.uint64(3)).astype(np.uint8), first)
+            self.quarters.append(np.append(np.uint8(0), masks) * np.uint8(4))  # as rows of _PLACE
+            self.first.append(np.append(0, first + 1).astype(np.int32))
             greatest = np.maximum.reduceat(greatest, first)
-            self.greatest.append(greatest)
+            self.greatest.append(np.append(0, greatest))
             place = above[first]
         for levels in (self.greatest, self.quarters, self.first):
             levels.reverse()  # from the whole grid down to single cells
@@ -75,12 +77,11 @@ class Treap:
     def open(self, level: int, nodes: np.ndarray, rows: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
         """Go down from ``nodes`` towards ``rows`` in the left or right half of their columns.
 
-        Gives the nodes below, -1 where empty, and their greatest values."""
-        quarter = ((rows >> (self.height - 1 - level)) & 1) * 2 + side
-        masks = np.where(nodes >= 0, self.quarters[level][nodes], 0)
-        filled = (masks >> quarter) & 1 > 0
-        below = np.where(filled, self.first[level][nodes] + _BELOW[masks, quarter], -1)
-        return below, np.where(filled, self.greatest[level + 1][below], 0)
+        Gives the nodes below and their greatest values. Node 0 stands for an empty quarter."""
+        quarter = (((rows >> (self.height - 1 - level)) & 1) * 2 + side).astype(np.uint8)
+        place = _PLACE[self.quarters[level][nodes] + quarter]
+        below = np.where(place >= 0, self.first[level][nodes] + place, 0)
+        return below, self.greatest[level + 1][below]
 
 
 @dataclass
@@ -106,8 +107,8 @@ def search(treap: Treap, keys: np.ndarray, rows: np.ndarray, weights: np.ndarray
     """Add to ``best`` the documents (columns, named by ``keys``) whose weighted sum over
     ``rows`` is among the greatest."""
     numbers = count()
-    start = np.zeros((1, len(rows)), np.int32)
-    waiting = [(-int(treap.greatest[0][0]) * int(weights.sum()), next(numbers), 0, np.zeros(1, np.int64), start, None)]
+    start = np.ones((1, len(rows)), np.int32)
+    waiting = [(-int(treap.greatest[0][1]) * int(weights.sum()), next(numbers), 0, np.zeros(1, np.int64), start, None)]
     while waiting:
         bound, _, level, columns, nodes, bounds = heapq.heappop(waiting)
         if -bound < best.least:

@@ -13,10 +13,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import IndexToString, MinMaxScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +24,9 @@ from rateframe.functions.numeric import present
 from rateframe.operators import encoders, metrics
 from rateframe.operators.joins import attach
 from rateframe.operators.models import (WEIGHT, aggregate_for_fit, assemble, cluster_centres, fit_kmeans,
-                                        fit_linear, fit_logistic, indicator_vector, nearest_centre)
+                                        fit_linear, fit_logistic, nearest_centre)
 from rateframe.operators.neighbours import knn_by_value, lsh_bucket_vote
+from rateframe.operators.pipelines import fit_band_forest, fit_code_logistic, fit_indicator_svm, fit_level_means
 from rateframe.operators.quantiles import scalar_row
 from rateframe.operators.splits import exact_holdout, keyed_split
 from rateframe.operators.svm import fit_one_vs_one, one_vs_one_prediction
@@ -211,14 +210,18 @@ def svm_one_vs_one(spark: SparkSession, data_dir: str, C: float = 1.0, output: s
     return _metric_rows(spark, summary)
 
 
-def forest_rate_regression(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
-    """Random forest of fully grown regression trees on the education code; holdout errors."""
+def forest_rate_regression(spark: SparkSession, data_dir: str, trees: int = 100, output: str | None = None) -> DataFrame:
+    """Random forest of fully grown regression trees on the education code; holdout errors.
+
+    Writes the fitted model under ``<output>/model``."""
+    folder = output_folder(spark, "forest_rate_regression", output)
     rows = education_model_rows(spark, data_dir)
     train = assemble(rows.where(F.col("split") == "train"), ["x"])
     levels = rows.select("x").distinct().count()  # a bin for each code, so no levels merge
     forest = RandomForestRegressor(featuresCol="features", labelCol="obesity_rate", numTrees=trees,
                                    maxDepth=30, featureSubsetStrategy="all", seed=SEED,
                                    minInstancesPerNode=1, maxBins=max(32, levels + 1)).fit(train)
+    forest.write().overwrite().save(f"{folder}/model")
     test = forest.transform(assemble(rows.where(F.col("split") == "test"), ["x"]))
     err = scalar_row(metrics.regression_metrics(test, "obesity_rate", "prediction"))
     importance = float(forest.featureImportances.toArray()[0])
@@ -230,51 +233,65 @@ def forest_rate_regression(spark: SparkSession, data_dir: str, trees: int = 100)
 
 APP_FEATURES = ["education", "state", "income", "race_ethnicity"]
 STRATA = ["education", "income", "race_ethnicity"]
+# Probability of a rate above 35 from which a row counts as high.
+HIGH_RATE_THRESHOLD = 0.4
 
 
 @dataclass
 class ModelReport:
-    """Result of one model run: the metric table and the side tables."""
+    """Result of one model run: the metric table, the side tables and the fitted model."""
 
     metrics: DataFrame
     confusion: DataFrame | None = None
     extra: DataFrame | None = None
+    model: PipelineModel | None = None
 
 
-def _code_columns(cols: list[str]) -> list[str]:
-    return [f"_{c}_code" for c in cols]
-
-
-def run_logistic(rows: DataFrame) -> ModelReport:
+def fit_high_rate(rows: DataFrame, train: DataFrame) -> PipelineModel:
     """Weighted logistic regression of rate > 35 from the four frequency codes.
 
     Class weights N / (2 * class rows) use all rows; codes and min-max scaling are
     fitted on training rows; no penalty; at most 100 iterations; threshold 0.4.
     """
-    spark = rows.sparkSession
-    labelled = rows.withColumn("label", threshold_label("obesity_rate", 35.0, inclusive=False))
-    sizes = {r[0]: r[1] for r in labelled.groupBy("label").count().collect()}
-    n, k = sum(sizes.values()), len(sizes)
+    label = threshold_label("obesity_rate", 35.0, inclusive=False)
+    sizes = {r[0]: r[1] for r in rows.groupBy(label.alias("label")).count().collect()}
     weight = F.lit(None).cast("double")
     for lbl, size in sizes.items():
-        weight = F.when(F.col("label") == lbl, F.lit(n / (k * size))).otherwise(weight)
-    labelled = labelled.withColumn("weight", weight)
-    train, test = labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
-    codes = _code_columns(APP_FEATURES)
-    indexer = encoders.frequency_indexer(APP_FEATURES, codes, "keep").fit(train)
-    agg = aggregate_for_fit(indexer.transform(train), [*codes, "label"], "weight")
-    scaler_model = Pipeline(stages=[
-        VectorAssembler(inputCols=codes, outputCol="_raw"),
-        MinMaxScaler(inputCol="_raw", outputCol="features")]).fit(agg)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol=WEIGHT, maxIter=100,
-                            threshold=0.4, regParam=0.0).fit(scaler_model.transform(agg))
-    scored = lr.transform(scaler_model.transform(indexer.transform(test)))
-    scored = scored.withColumn("prediction", F.col("prediction").cast("int"))
-    confusion, summary = _class_summary(scored, "label", "prediction")
-    counts = scalar_row(labelled.agg(F.count_if(F.col("split") == "train").alias("train"),
-                                     F.count_if(F.col("split") == "test").alias("test")))
+        weight = F.when(F.col("label") == lbl, F.lit(sum(sizes.values()) / (len(sizes) * size))).otherwise(weight)
+    return fit_code_logistic(train.withColumn("label", label).withColumn("weight", weight), APP_FEATURES, "label", "weight",
+                             HIGH_RATE_THRESHOLD)
+
+
+def fit_mean_rate(train: DataFrame) -> PipelineModel:
+    """Least squares of the rate on one-hot education; see ``fit_level_means``."""
+    return fit_level_means(train, "education", "obesity_rate", "predicted_rate")
+
+
+def fit_bands(train: DataFrame, trees: int = 200, depth: int = 20) -> PipelineModel:
+    """Random forest of low/medium/high band from education, income and race codes."""
+    return fit_band_forest(train.withColumn("band", band_name("obesity_rate")), STRATA, "band", "predicted_band", trees, depth, SEED)
+
+
+def fit_raised_rate(train: DataFrame, max_iter: int = 10) -> PipelineModel:
+    """Linear SVM of rate >= 30 from one-hot education, income and race; no penalty."""
+    labelled = train.withColumn("label", threshold_label("obesity_rate", 30.0, inclusive=True))
+    return fit_indicator_svm(labelled, STRATA, "label", max_iter)
+
+
+def _parts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+
+
+def run_logistic(rows: DataFrame) -> ModelReport:
+    """The model of ``fit_high_rate`` with its test metrics."""
+    train, test = _parts(rows)
+    model = fit_high_rate(rows, train)
+    scored = model.transform(test.withColumn("label", threshold_label("obesity_rate", 35.0, inclusive=False)))
+    confusion, summary = _class_summary(scored.withColumn("prediction", F.col("prediction").cast("int")), "label", "prediction")
+    counts = scalar_row(rows.agg(F.count_if(F.col("split") == "train").alias("train"),
+                                 F.count_if(F.col("split") == "test").alias("test")))
     values = {**summary, "train_rows": counts["train"], "test_rows": counts["test"]}
-    return ModelReport(_metric_rows(spark, values), confusion)
+    return ModelReport(_metric_rows(rows.sparkSession, values), confusion, model=model)
 
 
 def run_kmeans(rows: DataFrame, k: int = 3, seed: int = 1, assignments: str | None = None) -> ModelReport:
@@ -316,92 +333,56 @@ def run_kmeans(rows: DataFrame, k: int = 3, seed: int = 1, assignments: str | No
 def run_linear(rows: DataFrame) -> ModelReport:
     """Least squares of the rate on one-hot education (frequency codes on training rows).
 
-    Fitted in the full-rank cell-means form: one indicator per seen level and no
-    intercept, so each coefficient, and each prediction for a seen level, is that
-    level's training mean. A level unseen in training is predicted by the training
-    mean. ``extra`` holds mean actual against mean prediction per education value
-    among the test rows.
+    The full-rank cell-means form has no intercept, so each coefficient, and each
+    prediction for a seen level, is that level's training mean. ``extra`` holds mean
+    actual against mean prediction per education value among the test rows.
     """
     spark = rows.sparkSession
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
-    indexer = StringIndexer(inputCol="education", outputCol="_code", stringOrderType="frequencyDesc",
-                            handleInvalid="keep").fit(train)
-    levels = list(indexer.labels)
-    ind = [f"_e{i}" for i in range(len(levels))]
-
-    def design(df: DataFrame) -> DataFrame:
-        return indexer.transform(df).withColumns(
-            {c: (F.col("_code") == i).cast("double") for i, c in enumerate(ind)})
-
-    model = fit_linear(design(train), ind, "obesity_rate", fit_intercept=False)
-    coefs = [float(v) for v in model.coefficients.toArray()]
-    fallback = scalar_row(train.agg(F.avg("obesity_rate").alias("m")))["m"]
-    pred = F.lit(fallback)
-    for i, cval in enumerate(coefs):
-        pred = F.when(F.col("_code") == i, F.lit(cval)).otherwise(pred)
-    scored = indexer.transform(test).withColumn("pred", pred)
-    err = scalar_row(metrics.regression_metrics(scored, "obesity_rate", "pred"))
+    train, test = _parts(rows)
+    model = fit_mean_rate(train)
+    scored = model.transform(test)
+    err = scalar_row(metrics.regression_metrics(scored, "obesity_rate", "predicted_rate"))
     per = (scored.groupBy("education")
                  .agg(F.count(F.lit(1)).alias("test_rows"), F.avg("obesity_rate").alias("mean_actual"),
-                      F.avg("pred").alias("mean_predicted"))
+                      F.avg("predicted_rate").alias("mean_predicted"))
                  .orderBy("education"))
     values = {"rmse": err["rmse"], "mae": err["mae"], "r2": err["r2"], "test_rows": err["rows"]}
-    coef_table = spark.createDataFrame([(lv, c) for lv, c in zip(levels, coefs)] + [("(intercept)", 0.0)],
-                                       "term string, coefficient double")
-    return ModelReport(_metric_rows(spark, values), coef_table, per)
+    levels = spark.createDataFrame([(level,) for level in model.stages[0].labels], "education string")
+    terms = model.transform(levels).select(F.col("education").alias("term"), F.col("predicted_rate").alias("coefficient"))
+    intercept = spark.createDataFrame([("(intercept)", 0.0)], terms.schema)
+    return ModelReport(_metric_rows(spark, values), terms.unionByName(intercept), per, model)
 
 
 def run_forest(rows: DataFrame, trees: int = 200, depth: int = 20) -> ModelReport:
-    """Random forest of low/medium/high band from education, income and race codes."""
-    spark = rows.sparkSession
-    banded = rows.withColumn("band", band_name("obesity_rate"))
-    train, test = banded.where(F.col("split") == "train"), banded.where(F.col("split") == "test")
-    codes = _code_columns(STRATA)
-    feat_indexer = encoders.frequency_indexer(STRATA, codes, "keep")
-    label_indexer = StringIndexer(inputCol="band", outputCol="_band_code", stringOrderType="frequencyDesc")
-    prep = Pipeline(stages=[feat_indexer, label_indexer,
-                            VectorAssembler(inputCols=codes, outputCol="features")]).fit(train)
-    widest = max(len(m.labelsArray[i]) for m in prep.stages[:1] for i in range(len(STRATA))) + 1
-    forest = RandomForestClassifier(featuresCol="features", labelCol="_band_code", numTrees=trees,
-                                    maxDepth=depth, seed=SEED, maxBins=max(32, widest)).fit(prep.transform(train))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_band", labels=prep.stages[1].labels)
-    scored = names.transform(forest.transform(prep.transform(test)))
+    """The forest of ``fit_bands`` with its test metrics and importances."""
+    train, test = _parts(rows)
+    model = fit_bands(train, trees, depth)
+    scored = model.transform(test.withColumn("band", band_name("obesity_rate")))
     confusion, summary = _class_summary(scored, "band", "predicted_band")
-    imp = forest.featureImportances.toArray()
+    imp = model.stages[2].featureImportances.toArray()
     values = {**summary, **{f"importance_{c}": float(imp[i]) for i, c in enumerate(STRATA)}}
-    return ModelReport(_metric_rows(spark, values), confusion)
+    return ModelReport(_metric_rows(rows.sparkSession, values), confusion, model=model)
 
 
 def run_svm(rows: DataFrame, max_iter: int = 10) -> ModelReport:
-    """Linear SVM of rate >= 30 from one-hot education, income and race; no penalty.
-
-    Frequency codes fitted on training rows; the last code of each factor (and any
-    unseen value) has all-zero indicators.
-    """
-    spark = rows.sparkSession
-    labelled = rows.withColumn("label", threshold_label("obesity_rate", 30.0, inclusive=True))
-    train, test = labelled.where(F.col("split") == "train"), labelled.where(F.col("split") == "test")
-    codes = _code_columns(STRATA)
-    indexer = encoders.frequency_indexer(STRATA, codes, "keep").fit(train)
-    sizes = [len(lbls) for lbls in indexer.labelsArray]
-    agg = aggregate_for_fit(indexer.transform(train), [*codes, "label"])
-    agg = agg.withColumn("features", indicator_vector(codes, sizes))
-    svc = LinearSVC(featuresCol="features", labelCol="label", weightCol=WEIGHT, maxIter=max_iter,
-                    regParam=0.0).fit(agg)
-    scored = svc.transform(indexer.transform(test).withColumn("features", indicator_vector(codes, sizes)))
-    scored = scored.withColumn("prediction", F.col("prediction").cast("int"))
-    confusion, summary = _class_summary(scored, "label", "prediction")
-    return ModelReport(_metric_rows(spark, summary), confusion)
+    """The SVM of ``fit_raised_rate`` with its test metrics."""
+    train, test = _parts(rows)
+    model = fit_raised_rate(train, max_iter)
+    scored = model.transform(test.withColumn("label", threshold_label("obesity_rate", 30.0, inclusive=True)))
+    confusion, summary = _class_summary(scored.withColumn("prediction", F.col("prediction").cast("int")), "label", "prediction")
+    return ModelReport(_metric_rows(rows.sparkSession, summary), confusion, model=model)
 
 
 def app_logistic_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The app's weighted logistic model of rate > 35; test metrics and row counts.
 
-    Writes the test confusion counts under ``<output>/confusion``.
+    Writes the test confusion counts under ``<output>/confusion`` and the fitted model,
+    encoders included, under ``<output>/model``.
     """
     folder = output_folder(spark, "app_logistic_risk", output)
     report = run_logistic(app_model_rows(spark, data_dir, 20))
     report.confusion.write.mode("overwrite").parquet(f"{folder}/confusion")
+    report.model.write().overwrite().save(f"{folder}/model")
     return report.metrics
 
 
@@ -418,28 +399,36 @@ def app_kmeans_segments(spark: SparkSession, data_dir: str, output: str | None =
 def app_linear_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The app's least squares on one-hot education (70/30 split): per-level test means.
 
-    Writes ``metrics`` (RMSE, MAE, R-squared) and ``coefficients`` under ``output``.
+    Writes ``metrics`` (RMSE, MAE, R-squared), ``coefficients`` and the fitted ``model``
+    under ``output``.
     """
     folder = output_folder(spark, "app_linear_rate", output)
     report = run_linear(app_model_rows(spark, data_dir, 30))
     report.metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
     report.confusion.write.mode("overwrite").parquet(f"{folder}/coefficients")
+    report.model.write().overwrite().save(f"{folder}/model")
     return report.extra
 
 
 def app_forest_bands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The app's 200-tree forest of the obesity band; test metrics and importances."""
+    """The app's 200-tree forest of the obesity band; test metrics and importances.
+
+    Writes ``confusion`` and the fitted ``model`` under ``output``."""
     folder = output_folder(spark, "app_forest_bands", output)
     report = run_forest(app_model_rows(spark, data_dir, 20))
     report.confusion.write.mode("overwrite").parquet(f"{folder}/confusion")
+    report.model.write().overwrite().save(f"{folder}/model")
     return report.metrics
 
 
 def app_svm_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The app's linear SVM of rate >= 30; test metrics."""
+    """The app's linear SVM of rate >= 30; test metrics.
+
+    Writes ``confusion`` and the fitted ``model`` under ``output``."""
     folder = output_folder(spark, "app_svm_risk", output)
     report = run_svm(app_model_rows(spark, data_dir, 20))
     report.confusion.write.mode("overwrite").parquet(f"{folder}/confusion")
+    report.model.write().overwrite().save(f"{folder}/model")
     return report.metrics
 
 

@@ -45,16 +45,23 @@ EDUCATION_COLUMNS = ["year", "state", "obesity_rate", "education_level"]
 ROW_KEY = "row_key"
 
 
-def keyword_rows(raw: DataFrame) -> DataFrame:
-    """Obesity rows by keyword, projected and renamed to the cleaned column names."""
+def keyword_rows(raw: DataFrame, *also: str) -> DataFrame:
+    """Obesity rows by keyword, projected and renamed to the cleaned column names, after any
+    columns named in ``also``."""
     return (raw.where(contains_any(["topic", "question"], list(OBESITY_KEYWORDS)))
-               .select(F.col("year_start").alias("year"),
+               .select(*also,
+                       F.col("year_start").alias("year"),
                        F.col("location_desc").alias("state"),
                        "topic", "question",
                        F.col("data_value").alias("obesity_rate"),
                        "education", "income", "race_ethnicity"))
 
 
+def fill_strata(df: DataFrame) -> DataFrame:
+    """Missing strata with their placeholders."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in STRATUM_DEFAULTS.items()})
+
+
 def repaired_rows(raw: DataFrame) -> DataFrame:
     """``keyword_rows`` with missing rates and places dropped, strata filled, ranges kept.
 
@@ -62,8 +69,7 @@ def repaired_rows(raw: DataFrame) -> DataFrame:
     """
     df = keyword_rows(raw)
     df = df.where(present("obesity_rate") & F.col("state").isNotNull())
-    df = df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in STRATUM_DEFAULTS.items()})
-    return df.where((F.col("obesity_rate") >= 0) & (F.col("obesity_rate") <= 100)
+    return fill_strata(df).where((F.col("obesity_rate") >= 0) & (F.col("obesity_rate") <= 100)
                     & (F.col("year") > 2009) & (F.col("year") < 2024))
 
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateframe.functions.numeric import present
+from rateframe.operators.joins import attach
+from rateframe.operators.ordering import number_rows
 from rateframe.operators.quantiles import exact_quantiles, scalar_row
 
 
@@ -70,58 +72,26 @@ def one_hot_arrays(df: DataFrame, cols: Sequence[str], out: str = "features") ->
     return indexer.transform(df).withColumn(out, F.array(*parts)).drop(*codes)
 
 
-# Largest number of distinct values per column turned into a literal code map.
-CODE_MAP_LIMIT = 100_000
-
-
-def code_maps(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, dict], dict[str, bool]]:
-    """Frequency codes of ``cols`` as dicts (value -> code), and whether each column has NULLs.
-
-    One grouped count over all columns; the code tables have one row per distinct
-    value and are checked against ``CODE_MAP_LIMIT`` before they reach the driver.
-    """
-    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
-    long = df.selectExpr(f"stack({len(cols)}, {pairs}) AS (column_name, value)")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    rows = counts.limit(CODE_MAP_LIMIT * len(cols) + 1).collect()
-    if len(rows) > CODE_MAP_LIMIT * len(cols):
-        raise ValueError("too many distinct values for literal code maps")
-    maps: dict[str, dict] = {c: {} for c in cols}
-    has_null = {c: False for c in cols}
-    per: dict[str, list] = {c: [] for c in cols}
-    for r in rows:
-        if r["value"] is None:
-            has_null[r["column_name"]] = True
-        else:
-            per[r["column_name"]].append((-r["rows"], r["value"]))
-    for c in cols:
-        maps[c] = {v: i for i, (_, v) in enumerate(sorted(per[c]))}
-    return maps, has_null
-
-
-def code_of(col: str, mapping: dict) -> Column:
-    """The code of ``col`` from a literal map; unseen and NULL values get ``len(mapping)``."""
-    if not mapping:
-        return F.lit(0)
-    lookup = F.create_map(*[x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    found = F.when(F.col(col).isNotNull(), F.element_at(lookup, F.col(col).cast("string")))
-    return F.coalesce(found, F.lit(len(mapping)))
-
-
 def scaled_frequency_codes(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Frequency codes of ``cols`` over ``df``, min-max scaled, as ``array<double>``.
 
-    Seen values have codes 0..n-1 (NULLs take n), so the code range is known from the
-    code tables and scaling needs no further pass; a constant code scales to 0.5.
+    One grouped count gives every column's table of codes, ties by byte order of the text
+    and NULL last; a constant code scales to 0.5. The tables are joined to the rows by value,
+    broadcast where small, so a column may have any number of values. ``df`` is read twice.
     """
-    maps, has_null = code_maps(df, cols)
-    parts = []
-    for c in cols:
-        top = len(maps[c]) if has_null[c] else len(maps[c]) - 1
-        lowest = 0 if maps[c] else len(maps[c])
-        code = code_of(c, maps[c])
-        parts.append(F.lit(0.5) if top <= lowest else (code - F.lit(lowest)) / F.lit(float(top - lowest)))
-    return df.withColumn(out, F.array(*[p.cast("double") for p in parts]))
+    pairs = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
+    counts = (df.selectExpr(f"stack({len(cols)}, {pairs}) AS (name, value)").groupBy("name", "value")
+                .agg((-F.count(F.lit(1))).alias("rarity")).withColumn("absent", F.col("value").isNull()))
+    numbered = number_rows(counts, ["name", "absent", "rarity", "value"], "number")
+    spans = numbered.groupBy("name").agg(F.min("number").alias("low"), F.max("number").alias("high"))
+    codes = attach(numbered, spans, ["name"])
+    scaled = F.when(F.col("high") == F.col("low"), 0.5).otherwise((F.col("number") - F.col("low")) / (F.col("high") - F.col("low")))
+    codes = codes.select("name", "value", scaled.alias("scaled")).checkpoint()
+    found, coded = [f"_{c}_scaled" for c in cols], df
+    for c, name in zip(cols, found):
+        own = codes.where(F.col("name") == c).select(F.col("value").cast(df.schema[c].dataType).alias(c), F.col("scaled").alias(name))
+        coded = attach(coded, own, [c])
+    return coded.withColumn(out, F.array(*found)).drop(*found)
 
 
 def zscore(df: DataFrame, col: str, out: str = "z") -> DataFrame:

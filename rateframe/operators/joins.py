@@ -18,22 +18,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 200_000
 
 
-class TooManyRows(ValueError):
-    """A table expected to be small exceeds its bound."""
-
-
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small table to the driver, reading at most ``limit + 1`` rows.
-
-    Raises ``TooManyRows`` when the table is larger than ``limit``, so an unexpected
-    large input fails fast instead of filling the driver.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise TooManyRows(f"{what}: more than {limit} rows")
-    return rows
-
-
 def saved_and_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, bool]:
     """``df`` computed once (checkpointed), and whether it has at most ``max_rows`` rows."""
     saved = df.checkpoint(eager=True)

@@ -15,12 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateframe.operators.joins import collect_bounded
 from rateframe.operators.stats import pivot_to_long
 
 CLASSIFICATION_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
-# Most clusters whose moments become literals of the silhouette expression.
-MAX_CLUSTERS = 1_000
 
 
 def long_metrics(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -116,38 +113,26 @@ def silhouette_1d(df: DataFrame, value: str, cluster: str) -> DataFrame:
 
     One row: ``silhouette`` (NULL with fewer than two clusters), ``clusters``, ``rows``.
     The mean squared distance from x to cluster C is ``x^2 - 2 x mean_C + meansq_C``;
-    for x's own cluster it is rescaled by n/(n-1) to leave x itself out. The cluster
-    moments (one row per cluster) become literals of the per-row expression.
+    for x's own cluster it is rescaled by n/(n-1) to leave x itself out. Rows are reduced
+    once to counts per value and cluster; all clusters' moments meet them as one array.
     """
-    moments = collect_bounded(
-        df.groupBy(cluster).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("m1"),
-                                F.avg(F.col(value) * F.col(value)).alias("m2")),
-        MAX_CLUSTERS, "clusters")
-    spark = df.sparkSession
-    rows = sum(r["n"] for r in moments)
-    schema = "silhouette double, clusters int, rows long"
-    if len(moments) < 2:
-        return spark.createDataFrame([(None, len(moments), rows)], schema)
-    x = F.col(value)
-
-    def mean_sq(r) -> Column:
-        return x * x - 2 * x * F.lit(r["m1"]) + F.lit(r["m2"])
-
-    own_n = F.lit(None).cast("long")
-    a = F.lit(None).cast("double")
-    for r in moments:
-        hit = F.col(cluster) == F.lit(r[cluster])
-        own_n = F.when(hit, F.lit(r["n"])).otherwise(own_n)
-        if r["n"] > 1:
-            a = F.when(hit, mean_sq(r) * F.lit(r["n"] / (r["n"] - 1))).otherwise(a)
-    b = None
-    for r in moments:
-        other = F.when(F.col(cluster) != F.lit(r[cluster]), mean_sq(r))
-        b = other if b is None else F.least(b, other)
-    s = (F.when(own_n <= 1, F.lit(0.0))
+    counts = df.groupBy(F.col(value).alias("x"), F.col(cluster).alias("own")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    x, n = F.col("x"), F.col("n")
+    moments = counts.groupBy("own").agg(F.sum(n).alias("size"), (F.sum(n * x) / F.sum(n)).alias("mean"),
+                                        (F.sum(n * x * x) / F.sum(n)).alias("square"))
+    every = F.broadcast(moments.agg(F.collect_list(F.struct("own", "size", "mean", "square")).alias("clusters")))  # one row
+
+    def distance(c: Column) -> Column:
+        return x * x - 2 * x * c["mean"] + c["square"]
+
+    own = F.filter("clusters", lambda c: c["own"].eqNullSafe(F.col("own")))[0]
+    a = distance(own) * own["size"] / F.greatest(own["size"] - 1, F.lit(1))
+    b = F.array_min(F.transform(F.filter("clusters", lambda c: ~c["own"].eqNullSafe(F.col("own"))), distance))
+    s = (F.when(own["size"] <= 1, F.lit(0.0))
           .when(a < b, F.lit(1.0) - a / b)
           .when(a > b, b / a - F.lit(1.0))
           .otherwise(F.lit(0.0)))
-    out = df.agg(F.avg(s).alias("silhouette"))
-    return out.select("silhouette", F.lit(len(moments)).cast("int").alias("clusters"),
-                      F.lit(rows).cast("long").alias("rows"))
+    scored = counts.crossJoin(every).select("n", s.alias("s"), F.size("clusters").alias("k"))
+    found = scored.agg((F.sum(n * F.col("s")) / F.sum(n)).alias("mean"), F.max("k").alias("k"), F.sum(n).alias("rows"))
+    return found.select(F.when(F.col("k") > 1, F.col("mean")).alias("silhouette"),
+                        F.coalesce("k", F.lit(0)).cast("int").alias("clusters"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))

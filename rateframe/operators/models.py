@@ -13,10 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,18 +38,6 @@ def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
 
 
-def indicator_vector(code_cols: Sequence[str], sizes: Sequence[int]) -> Column:
-    """Indicator vector of integer codes, dropping the last code of each factor.
-
-    A factor with n levels gives n-1 positions; a code of n-1 or more (the last
-    level, or an unseen value) gives all zeros.
-    """
-    parts = []
-    for c, n in zip(code_cols, sizes):
-        parts += [(F.col(c) == i).cast("double") for i in range(max(n - 1, 0))]
-    return array_to_vector(F.array(*parts)) if parts else array_to_vector(F.array().cast("array<double>"))
-
-
 def fit_linear(train: DataFrame, features: Sequence[str], label: str, fit_intercept: bool = True):
     """Ordinary least squares (normal equations) on aggregated rows."""
     agg = aggregate_for_fit(train.select(*features, label), [*features, label])
@@ -74,15 +61,6 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str, weight:
                               standardization=standardization).fit(agg)
 
 
-def fit_svc(train: DataFrame, features: Sequence[str], label: str, reg: float = 0.0, max_iter: int = 100,
-            tol: float = 1e-6, standardization: bool = True):
-    """Linear SVM (hinge loss) with intercept on aggregated rows; ``reg`` as in MLlib."""
-    agg = aggregate_for_fit(train, [*features, label])
-    agg = assemble(agg, features)
-    return LinearSVC(featuresCol="features", labelCol=label, weightCol=WEIGHT, regParam=reg,
-                     maxIter=max_iter, tol=tol, standardization=standardization).fit(agg)
-
-
 def fit_kmeans(points: DataFrame, features: Sequence[str], k: int, seed: int, max_iter: int = 20,
                tol: float = 1e-4, weight: str | None = None):
     """k-means on the distinct feature vectors weighted by their row counts.

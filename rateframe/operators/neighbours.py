@@ -1,13 +1,12 @@
 """Nearest-neighbour classifiers without an all-pairs join.
 
-Exact search (``knn_by_value``) for features with few distinct values: the rows
-ranked by (distance, key) depend only on a query's feature value, so the search runs
-once per distinct value. For each distinct training value only its ``k`` smallest
-keys can ever be chosen; ``row_number() <= k`` per value is planned as a grouped
-limit (each task keeps k rows per value before the shuffle), so a value held by a
-third of the rows costs k rows per task. The candidates (at most values x k rows,
-size-checked) are merged per distinct query value, and the votes for every k up to
-the largest are joined back to the rows by value.
+Exact search (``knn_by_value``) for a numeric feature: the rows ranked by (distance,
+key) depend only on a query's feature value, so the search runs once per distinct value.
+The distinct training values are numbered in order, and each query value meets the ``k``
+on either side of it. Of each training value only its ``k`` smallest keys can ever be
+chosen; ``row_number() <= k`` per value is planned as a grouped limit (each task keeps k
+rows per value before the shuffle), so a value held by a third of the rows costs k rows
+per task. Votes are counted by grouping and joined back to the rows by value.
 
 Approximate vote (``lsh_bucket_vote``) for continuous features: random-projection
 hashes (MLlib ``BucketedRandomProjectionLSH``) put nearby points in the same bucket
@@ -22,28 +21,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateframe.operators.joins import TooManyRows, checked_broadcast, collect_bounded
-
-# Largest number of distinct feature values searched exactly, and the largest pairing
-# of query values with candidates merged on the driver.
-MAX_VALUES = 10_000
-MAX_CANDIDATE_PAIRS = 5_000_000
-
-
-class TooManyValues(ValueError):
-    """The exact search would pair too many distinct values; use the LSH vote."""
-
-
-def _vote(labels: Sequence) -> object:
-    """Most frequent label; ties go to the smallest label."""
-    counts: dict = {}
-    for lb in labels:
-        counts[lb] = counts.get(lb, 0) + 1
-    top = max(counts.values())
-    return min(lb for lb, n in counts.items() if n == top)
+from rateframe.operators.joins import checked_broadcast
+from rateframe.operators.ordering import running_count
 
 
 def knn_votes(train: DataFrame, queries: DataFrame, feature: str, label: str, key: str,
@@ -52,41 +34,35 @@ def knn_votes(train: DataFrame, queries: DataFrame, feature: str, label: str, ke
 
     Neighbours of a value q are the training rows ranked by (|q - value|, key); a
     vote takes the first k; ties go to the smallest label. Returns rows
-    (``feature``, k, prediction).
+    (``feature``, k, prediction). A NULL value has no neighbours.
     """
-    spark: SparkSession = train.sparkSession
-    kmax = max(ks)
-    order = Window.partitionBy(feature).orderBy(F.col(key))
-    cands = (train.select(feature, key, label)
-                  .withColumn("_r", F.row_number().over(order))
-                  .where(F.col("_r") <= kmax)
-                  .drop("_r"))
-    try:
-        values = [r[0] for r in collect_bounded(queries.select(feature).distinct(), MAX_VALUES,
-                                                "distinct query values")]
-        cand_rows = collect_bounded(cands, MAX_VALUES * kmax, "neighbour candidates")
-    except TooManyRows as exc:
-        raise TooManyValues(str(exc)) from exc
-    if len(values) * max(len(cand_rows), 1) > MAX_CANDIDATE_PAIRS:
-        raise TooManyValues(f"{len(values)} query values x {len(cand_rows)} candidates")
-    out = []
-    for q in values:
-        if q is None:
-            continue
-        ranked = sorted(cand_rows, key=lambda r: (abs(q - r[feature]), r[key]))[:kmax]
-        for k in ks:
-            if ranked:
-                out.append((q, int(k), _vote([r[label] for r in ranked[:k]])))
-    schema = f"{feature} {queries.schema[feature].dataType.simpleString()}, k int, " \
-             f"prediction {train.schema[label].dataType.simpleString()}"
-    return spark.createDataFrame(out, schema)
+    most = max(ks)
+    first = Window.partitionBy("near").orderBy("key")
+    held = (train.where(F.col(feature).isNotNull())
+                 .select(F.col(feature).alias("near"), F.col(key).alias("key"), F.col(label).alias("label"))
+                 .withColumn("r", F.row_number().over(first)).where(F.col("r") <= most)
+                 .groupBy("near").agg(F.collect_list(F.struct("key", "label")).alias("held")))
+    values = (queries.select(F.col(feature).alias("value"), F.lit(0).alias("trained"))
+                     .unionByName(train.select(F.col(feature).alias("value"), F.lit(1).alias("trained")))
+                     .where(F.col("value").isNotNull()).groupBy("value").agg(F.max("trained").alias("trained")))
+    values = running_count(values, ["value"], F.col("trained") == 1, "place")
+    near = values.where("trained = 1").select(F.col("value").alias("near"), "place").join(held, "near")
+    around = values.select("value", F.explode(F.sequence(F.col("place") - (most - 1), F.col("place") + most)).alias("place"))
+    ranked = around.join(near, "place").select("value", F.transform("held", lambda row: F.struct(
+        F.abs(F.col("value") - F.col("near")).alias("distance"), row["key"].alias("key"), row["label"].alias("label"))).alias("held"))
+    nearest = ranked.groupBy("value").agg(F.slice(F.array_sort(F.flatten(F.collect_list("held"))), 1, most).alias("nearest"))
+    votes = (nearest.select("value", F.posexplode("nearest").alias("before", "row"))
+                    .select("value", F.col("row.label").alias("label"),
+                            F.explode(F.filter(F.array(*[F.lit(int(k)) for k in ks]), lambda k: k > F.col("before"))).alias("k"))
+                    .groupBy("value", "k", "label").agg(F.count(F.lit(1)).alias("votes")))
+    return votes.groupBy(F.col("value").alias(feature), "k").agg(
+        F.min_by("label", F.struct(-F.col("votes"), F.col("label"))).alias("prediction"))
 
 
 def knn_by_value(train: DataFrame, rows: DataFrame, feature: str, label: str, key: str,
                  ks: Sequence[int]) -> DataFrame:
     """``rows`` with one output row per k in ``ks``: columns ``k`` and ``prediction``."""
-    votes = knn_votes(train, rows, feature, label, key, ks)
-    return rows.join(F.broadcast(votes), feature, "inner")
+    return rows.join(checked_broadcast(knn_votes(train, rows, feature, label, key, ks)), feature, "inner")
 
 
 def lsh_bucket_vote(train: DataFrame, test: DataFrame, features: str, label: str, key: str,

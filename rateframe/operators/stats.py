@@ -3,8 +3,7 @@
 Every statistic is one distributed aggregation (partial on each task, merged after
 one shuffle) whose output size depends on the number of columns, classes or bins,
 never on the number of rows. Dense grids (every year times every level, every
-observed pair) come from ``pivot`` with the observed or declared values, not from
-pairing rows.
+observed pair) are built from the few stored cells, not from pairing rows.
 """
 
 from __future__ import annotations
@@ -16,13 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rateframe.functions.numeric import present
-from rateframe.operators.joins import collect_bounded
 from rateframe.operators.quantiles import (_N, exact_quantiles, quantiles_from_histogram, scalar_row,
                                            value_histogram)
 
 _FLOATS = (T.DoubleType, T.FloatType)
-# Most distinct values a pivot turns into columns (Spark's own default limit).
-PIVOT_LIMIT = 10_000
 
 
 def _missing(df: DataFrame, name: str) -> Column:
@@ -195,14 +191,26 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
     return counts.withColumn("total_rows", F.sum("rows").over(Window.partitionBy()))
 
 
-def crosstab_counts(df: DataFrame, row: str, col: str) -> DataFrame:
-    """Counts for every pair of observed ``row`` and ``col`` values, zero-filled.
+def dense_cells(cells: DataFrame, keys: Sequence[str], across: str) -> DataFrame:
+    """``cells`` (one row per ``keys`` and ``across``) with a row for every observed group of
+    ``keys`` and every observed value of ``across``; cells that were absent hold NULLs.
 
-    ``pivot`` over the observed column values builds the grid; the result is long form.
-    """
-    levels = [r[0] for r in collect_bounded(df.select(col).distinct(), PIVOT_LIMIT, f"levels of {col}")]
-    wide = df.groupBy(row).pivot(col, levels).agg(F.count(F.lit(1))).fillna(0)
-    return pivot_to_long(wide, row, col, levels, "rows")
+    Works on the stored cells, never on the rows behind them. All values of ``across`` travel
+    as one array to the groups, so the work is that of the result."""
+    saved = cells.checkpoint()
+    levels = F.broadcast(saved.agg(F.collect_set(F.struct(F.col(across).alias("level"))).alias("_levels")))  # one row
+    groups = saved.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct().crossJoin(levels)
+    grid = groups.select(*[f"_k_{k}" for k in keys], F.explode("_levels").alias("_level"))
+    same = F.col(across).eqNullSafe(F.col("_level.level"))
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    rest = [c for c in cells.columns if c not in (*keys, across)]
+    return grid.join(saved, same, "left").select(*[F.col(f"_k_{k}").alias(k) for k in keys], F.col("_level.level").alias(across), *rest)
+
+
+def crosstab_counts(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Counts for every pair of observed ``row`` and ``col`` values, zero-filled."""
+    return dense_cells(df.groupBy(row, col).agg(F.count(F.lit(1)).alias("rows")), [row], col).fillna(0, ["rows"])
 
 
 def pivot_to_long(wide: DataFrame, key: str, name: str, levels: Sequence, value: str) -> DataFrame:

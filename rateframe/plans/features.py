@@ -160,7 +160,7 @@ SELECT record_id, CASE WHEN pos <= ceil(0.2 * n) THEN 'test' ELSE 'train' END AS
 
 def assembled_app_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency codes of the four strata, min-max scaled, as the app model's feature list."""
-    cleaned = recipes.clean_app(survey_rates(spark, data_dir))
+    cleaned = recipes.clean_app(survey_rates(spark, data_dir)).select(*APP_CODE_COLUMNS, "obesity_rate").checkpoint()
     scored = encoders.scaled_frequency_codes(cleaned, APP_CODE_COLUMNS, "features")
     return scored.select(*APP_CODE_COLUMNS, "obesity_rate", "features")
 

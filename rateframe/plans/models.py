@@ -201,9 +201,9 @@ def svm_one_vs_one(spark: SparkSession, data_dir: str, C: float = 1.0, output: s
     folder = output_folder(spark, "svm_one_vs_one", output)
     rows = _banded_education_rows(spark, data_dir)
     classes = [0, 1, 2]
-    models = fit_one_vs_one(rows.where(F.col("split") == "train"), ["x"], "band_code", classes, C)
+    models = fit_one_vs_one(rows.where(F.col("split") == "train"), "x", "band_code", classes, C)
     test = rows.where(F.col("split") == "test").withColumn(
-        "pred", one_vs_one_prediction(models, ["x"], classes))
+        "pred", one_vs_one_prediction(models, "x", classes))
     metrics.confusion_counts(test, "band_code", "pred", classes).write.mode("overwrite").parquet(
         f"{folder}/confusion")
     _, summary = _class_summary(test, "band_code", "pred")

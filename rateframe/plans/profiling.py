@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from rateframe.functions.labels import EDUCATION_LEVELS, band_name, level_rank, threshold_label
 from rateframe.functions.numeric import present
 from rateframe.operators import filters, stats
-from rateframe.operators.joins import collect_bounded
 from rateframe.operators.quantiles import approx_quantiles, exact_quantiles
 from rateframe.plans import recipes, sql_text
 from rateframe.sources.schemas import SURVEY_RATES
@@ -271,27 +270,17 @@ def stratum_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records with a rate from 0 to 100 and a start year count once each (re-delivered
     copies are identical). Every observed (kind, label) pair gets every observed
-    year; a cell without records has rows 0 and a NULL mean. The grid comes from a
-    ``pivot`` over the observed years, not from pairing rows.
+    year; a cell without records has rows 0 and a NULL mean.
     """
     raw = survey_rates(spark, data_dir)
     valid = (raw.where(present("data_value") & (F.col("data_value") >= 0) & (F.col("data_value") <= 100)
                        & F.col("year_start").isNotNull())
                 .select("record_id", "stratification_category1", "stratification1", "year_start",
                         "data_value").distinct())
-    years = sorted(r[0] for r in collect_bounded(valid.select("year_start").distinct(), stats.PIVOT_LIMIT,
-                                                 "distinct years"))
-    keys = ["stratification_category1", "stratification1"]
-    wide = valid.groupBy(*keys).pivot("year_start", years).agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("data_value").alias("mean"))
-    if not years:
-        return spark.createDataFrame([], "stratum_kind string, stratum string, year int, rows long, "
-                                         "mean_rate double")
-    pairs = ", ".join(f"{y}, `{y}_rows`, `{y}_mean`" for y in years)
-    long = wide.selectExpr(*[f"`{k}`" for k in keys], f"stack({len(years)}, {pairs}) AS (year, rows, mean_rate)")
-    return long.select(F.col("stratification_category1").alias("stratum_kind"),
-                       F.col("stratification1").alias("stratum"), F.col("year").cast("int"),
-                       F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"), "mean_rate")
+    keys = ["stratum_kind", "stratum"]
+    cells = valid.groupBy(F.col("stratification_category1").alias(keys[0]), F.col("stratification1").alias(keys[1]),
+                          F.col("year_start").alias("year")).agg(F.count(F.lit(1)).alias("rows"), F.avg("data_value").alias("mean_rate"))
+    return stats.dense_cells(cells, keys, "year").fillna(0, ["rows"])
 
 
 STRATUM_YEAR_TREND_SQL = """

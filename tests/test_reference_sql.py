@@ -11,9 +11,9 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck
-from rateframe.plans import cleaning, evaluation, features, profiling, revisions
+from rateframe.plans import cleaning, comparisons, evaluation, features, profiling, revisions, tuning
 
-MODULES = (cleaning, profiling, features, evaluation, revisions)
+MODULES = (cleaning, profiling, features, evaluation, revisions, comparisons, tuning)
 
 
 def _cases():

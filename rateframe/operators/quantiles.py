@@ -61,7 +61,7 @@ def ranked_histogram(hist: DataFrame, value: str, groups: Sequence[str] = (),
     table of block totals (at most ``blocks`` rows per group) gives every block its
     offset, and cumulative counts run within each (group, block).
     """
-    groups = list(groups)
+    groups, hist = list(groups), hist.checkpoint()  # read by each step below
     span = hist.groupBy(*groups).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     width = F.col("_hi") - F.col("_lo")
     block = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / width * blocks),

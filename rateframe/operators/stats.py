@@ -77,7 +77,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     if cols is None:
         cols = [f.name for f in df.schema.fields
                 if isinstance(f.dataType, (T.NumericType,)) and not isinstance(f.dataType, T.DecimalType)]
-    hist = value_histogram(unpivot_numeric(df, cols), "value", ["column_name"])
+    hist = value_histogram(unpivot_numeric(df, cols), "value", ["column_name"]).checkpoint()
     n, v = F.col(_N), F.col("value")
     first = hist.groupBy("column_name").agg(
         F.sum(n).alias("count"), (F.sum(v * n) / F.sum(n)).alias("mean"),

@@ -175,7 +175,7 @@ FROM ab
 
 def band_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band of the app-cleaned rows: rows, mean rate, mean education and state codes."""
-    cleaned = recipes.clean_app(survey_rates(spark, data_dir))
+    cleaned = recipes.clean_app(survey_rates(spark, data_dir)).select("education", "state", "obesity_rate").checkpoint()
     coded = frequency_indexer(["education", "state"], ["edu_code", "state_code"]).fit(cleaned).transform(cleaned)
     return (coded.groupBy(band_code("obesity_rate").alias("cluster"))
                  .agg(F.count(F.lit(1)).alias("rows"), F.avg("obesity_rate").alias("mean_rate"),

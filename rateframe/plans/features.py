@@ -49,7 +49,7 @@ SELECT column_name, NULL, 0, CAST(count(*) AS INTEGER) FROM k GROUP BY column_na
 
 def one_hot_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicators of education, income and race codes (last code dropped), per row."""
-    cleaned = recipes.clean_app(survey_rates(spark, data_dir)).select(*ONE_HOT_COLUMNS)
+    cleaned = recipes.clean_app(survey_rates(spark, data_dir)).select(*ONE_HOT_COLUMNS).checkpoint()
     return encoders.one_hot_arrays(cleaned, ONE_HOT_COLUMNS)
 
 
@@ -70,7 +70,7 @@ FROM c, s
 
 def minmax_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-cleaned rate scaled to [0, 1] by its minimum and maximum."""
-    cleaned = recipes.clean_app(survey_rates(spark, data_dir))
+    cleaned = recipes.clean_app(survey_rates(spark, data_dir)).select("state", "obesity_rate").checkpoint()
     return encoders.minmax(cleaned, "obesity_rate", "scaled").select("state", "obesity_rate", "scaled")
 
 
@@ -130,7 +130,7 @@ SELECT label, rows, (SELECT sum(rows) FROM k) / ((SELECT count(*) FROM k) * rows
 
 def keyed_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 80/20 assignment of each record by a seeded hash of record_id."""
-    records = survey_rates(spark, data_dir).select("record_id").distinct()
+    records = survey_rates(spark, data_dir).select("record_id").distinct().checkpoint()
     with_bucket = records.withColumn("bucket", seeded_bucket("record_id", 42))
     return keyed_split(with_bucket, "record_id", 20, 42)
 

@@ -8,12 +8,14 @@ Two kinds of units are compared, by the hashes of their lower-case words:
   words that was seen before is found whole.
 
 Of equal units the occurrence in the smallest document id (then the smallest offset) stays;
-all others are reported with their offsets in the original text. In scripts without blanks
-each character is a word, and two of them count as one towards ``MIN_WORDS``.
-
-Most runs of words occur once. Of the shorter runs inside each passage the one with the least
-hash stands for it, and equal passages have the same. These are counted first, and only
-passages whose least run occurs again are compared.
+all others are removed, and what remains keeps its offsets in the original text. In scripts
+without blanks each character is a word, and two of them count as one towards ``MIN_WORDS``.
+
+Passages are not compared one by one. Of the shorter runs inside each passage the one with
+the least hash is its anchor; neighbouring passages mostly share it and are joined to one
+stretch. Equal stretches are found by one digest, so copies cost a row for every dozen words
+or so. Only where an anchor occurs in stretches that differ is one of each opened, and its
+passages are compared singly.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from rateframe.sources.tables import table_path
 
 MIN_WORDS = 5
 PASSAGE = 50
-#: Bits that mark the runs seen again. Where two runs share a bit, more passages are compared.
-MARKS = 1 << 26
+#: Most spans that are sent to every task to meet the texts; above it both are shuffled.
+BROADCAST_SPANS = 1_000_000
 _OTHER = np.uint64(0xA0761D6478BD642F)
 #: First and last characters of scripts written without blanks: Thai to Myanmar, Khmer, kana, Han.
 _UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
@@ -86,71 +88,118 @@ class _Words:
         self.hashes, self.passage, self.run = RollingHash(self.own), passage, (passage + 1) // 2
         self.row = np.searchsorted(self.starts, self.begins, "right") - 1
 
-    def least_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every run, and of every passage the least of them; 0 where a passage
-        would reach into the next text."""
+    def digests(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes of the words from ``first`` up to ``last``."""
+        return self.hashes.slices(first, last), RollingHash(mix(self.own ^ _OTHER)).slices(first, last)
+
+    def sentences(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """First and last word of sentences and lines that are long enough, and of the same
+        with the shorter ones before them."""
+        edges = np.searchsorted(self.begins, unit_bounds(self.codes))
+        first, last = edges[:-1], edges[1:]
+        first, last = first[last > first], last[last > first]
+        halves = np.concatenate([[0], np.cumsum(2 - self.single)])
+        long_enough = halves[last] - halves[first] >= 2 * min_words
+        first, last = first[long_enough], last[long_enough]
+        if len(first):  # from the end of the long unit before, or the start of the text
+            led = np.maximum(np.concatenate([[0], last[:-1]]), np.searchsorted(self.begins, self.starts[self.row[first]]))
+            short = led < first
+            first, last = np.concatenate([first, led[short]]), np.concatenate([last, last[short]])
+        return first, last
+
+    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First and last word of every stretch of passages with one anchor, and the anchor."""
         if len(self.own) < self.passage:
-            return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
         runs = self.hashes.grams(self.run)
         whole = self.row[: len(self.row) - self.passage + 1] == self.row[self.passage - 1:]
-        return runs, np.where(whole, _sliding(runs, self.passage - self.run + 1, np.minimum), np.uint64(0))
+        least = np.where(whole, _sliding(runs, self.passage - self.run + 1, np.minimum), np.uint64(0))
+        first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        last = np.append(first[1:], len(least)) + self.passage - 1
+        return first[least[first] > 0], last[least[first] > 0], least[first[least[first] > 0]]
+
+    def folded(self, first: np.ndarray, last: np.ndarray, digest: np.ndarray) -> np.ndarray:
+        """Which stretches hold a passage twice, or overlap an equal one of their text."""
+        found = last - first > self.passage + (self.passage - self.run)
+        order = np.lexsort((first, digest, self.row[first]))
+        one, other = order[:-1], order[1:]
+        over = (digest[one] == digest[other]) & (self.row[first[one]] == self.row[first[other]]) & (first[other] < last[one])
+        found[one[over]] = found[other[over]] = True
+        return found
+
+    def rows(self, part: pa.RecordBatch, key: str, first: np.ndarray, last: np.ndarray, *columns: tuple[str, pa.Array]) -> pa.RecordBatch:
+        """A record for every unit: key, start and end in code points, and more columns."""
+        row = self.row[first]
+        bounds = self.begins[first] - self.starts[row], self.ends[last - 1] - self.starts[row]
+        return pa.RecordBatch.from_arrays([part.column(key).take(pa.array(row)), *(pa.array(x, pa.int64()) for x in bounds), *(x for _, x in columns)],
+                                          names=[key, "start", "end", *(name for name, _ in columns)])
+
+
+def _signed(hashes: np.ndarray) -> pa.Array:
+    return pa.array(hashes.view(np.int64))
+
+
+def text_units(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, passage: int = PASSAGE) -> DataFrame:
+    """Every sentence or line and every stretch of passages: ``key``, ``start`` and ``end`` in
+    code points (from first word to last), two independent 64-bit digests, for stretches their
+    ``anchor``, and ``folded``, whether a stretch repeats something within itself.
+
+    Digests of folded stretches also depend on text and place, so only copies of the whole
+    text share them."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_blocks(batches, text):
+            words = _Words(texts, passage)
+            first, last = words.sentences(min_words)
+            begin, stop, anchor = words.stretches()
+            digest, other = words.digests(np.concatenate([first, begin]), np.concatenate([last, stop]))
+            folded = np.concatenate([np.zeros(len(first), bool), words.folded(begin, stop, digest[len(first):])])
+            if folded.any():
+                at = np.concatenate([first, begin])[folded]
+                edges = np.searchsorted(words.begins, words.starts)
+                texts_own = words.hashes.slices(edges[:-1], edges[1:])[words.row[at]]
+                digest[folded] = mix(texts_own + (words.begins[at] - words.starts[words.row[at]]).astype(np.uint64))
+            anchors = pa.array(np.concatenate([np.zeros(len(first), np.uint64), anchor]).view(np.int64), mask=np.arange(len(digest)) < len(first))
+            yield words.rows(part, key, np.concatenate([first, begin]), np.concatenate([last, stop]), ("digest", _signed(digest)),
+                             ("other_digest", _signed(other)), ("anchor", anchors), ("folded", pa.array(folded)))
 
+    kind = dict(documents.dtypes)[key]
+    return documents.select(key, text).mapInArrow(
+        cut, f"{key} {kind}, start long, end long, digest long, other_digest long, anchor long, folded boolean")
 
-def repeated_runs(documents: DataFrame, text: str = "text", passage: int = PASSAGE) -> np.ndarray:
-    """A bit for every hash, modulo ``MARKS``, of a run that is the least of a passage and
-    occurs more than once."""
-    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches, text):
-            words = _Words(texts, passage)
-            runs, least = words.least_runs()
-            if len(least):
-                none = np.zeros(passage - words.run, np.uint64)
-                chosen = runs[_sliding(np.concatenate([none, least, none]), len(none) + 1, np.maximum) == runs]
-                yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64))], names=["run"])
-
-    again = documents.select(text).mapInArrow(least, "run long").groupBy("run").count().where("count > 1")
-    slot = F.pmod("run", F.lit(MARKS)) + 1  # Spark numbers bits and buckets from 1
-    held = again.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    marks = np.zeros(MARKS // 8, np.uint8)
-    for bucket, bits in held.collect():  # at most MARKS bits
-        marks[(bucket - 1) * len(bits): bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    return marks
-
-
-def _marked(marks: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    slot = runs.view(np.int64) % MARKS
-    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
-
-
-def text_units(documents: DataFrame, marks: np.ndarray, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
-               passage: int = PASSAGE) -> DataFrame:
-    """Every sentence or line of at least ``min_words`` words, the same with the shorter ones
-    before it, and every passage whose least run is in ``marks``: ``key``, ``start`` and
-    ``end`` in code points (from first word to last) and two independent 64-bit digests."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_spans(documents: DataFrame, spans: DataFrame, key: str, out: str, how: str) -> DataFrame:
+    """``documents`` with the sorted spans (structs of all columns but ``key``) of each in ``out``."""
+    stored = spans.checkpoint()
+    grouped = stored.groupBy(key).agg(F.array_sort(F.collect_set(F.struct(*[c for c in spans.columns if c != key]))).alias(out))
+    return documents.join(F.broadcast(grouped) if stored.count() <= BROADCAST_SPANS else grouped, key, how)
+
+
+def open_stretches(documents: DataFrame, stretches: DataFrame, key: str, text: str, passage: int) -> DataFrame:
+    """Every single passage inside the given stretches (``key``, ``start``, ``end``), with its digests."""
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_blocks(batches, text):
             words = _Words(texts, passage)
-            edges = np.searchsorted(words.begins, unit_bounds(words.codes))
-            first, last = edges[:-1], edges[1:]
-            first, last = first[last > first], last[last > first]
-            halves = np.concatenate([[0], np.cumsum(2 - words.single)])
-            long_enough = halves[last] - halves[first] >= 2 * min_words
-            first, last = first[long_enough], last[long_enough]
-            if len(first):  # from the end of the long unit before, or the start of the text
-                led = np.maximum(np.concatenate([[0], last[:-1]]), np.searchsorted(words.begins, words.starts[words.row[first]]))
-                short = led < first
-                first, last = np.concatenate([first, led[short]]), np.concatenate([last, last[short]])
-            least = words.least_runs()[1]
-            again = np.flatnonzero((least > 0) & _marked(marks, least))
-            first, last = np.concatenate([first, again]), np.concatenate([last, again + passage])
-            row = words.row[first]
-            columns = (words.begins[first] - words.starts[row], words.ends[last - 1] - words.starts[row], words.hashes.slices(first, last).view(np.int64),
-                       RollingHash(mix(words.own ^ _OTHER)).slices(first, last).view(np.int64))
-            yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(row)), *(pa.array(x, pa.int64()) for x in columns)],
-                                             names=[key, "start", "end", "digest", "other_digest"])
+            spans = part.column("stretches")
+            row = spans.value_parent_indices().to_numpy()
+            bounds = spans.flatten()
+            begin, stop = (bounds.field(place).to_numpy() + words.starts[row] for place in (0, 1))
+            first, last = np.searchsorted(words.begins, begin), np.searchsorted(words.ends, stop, "right") - passage + 1
+            counts = np.maximum(0, last - first)
+            at = np.unique(np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum()))
+            at = at[words.row[at] == words.row[at + passage - 1]]
+            digest, other = words.digests(at, at + passage)
+            yield words.rows(part, key, at, at + passage, ("digest", _signed(digest)), ("other_digest", _signed(other)))
 
     kind = dict(documents.dtypes)[key]
-    return documents.select(key, text).mapInArrow(cut, f"{key} {kind}, start long, end long, digest long, other_digest long")
+    return _with_spans(documents.select(key, text), stretches, key, "stretches", "inner").mapInArrow(
+        opened, f"{key} {kind}, start long, end long, digest long, other_digest long")
+
+
+def _seen_before(units: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
+    """The units that ``firsts`` has in an earlier place, which they do not overlap."""
+    again = firsts.where(F.col("kept") != F.col("last")).select("digest", "other_digest", "kept")
+    apart = (F.col(f"kept.{key}") != F.col(key)) | (F.col("kept.end") <= F.col("start"))
+    return units.join(again, ["digest", "other_digest"]).where(apart).select(key, "start", "end", F.col(f"kept.{key}").alias("kept_in"))
 
 
 def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, passage: int = PASSAGE) -> DataFrame:
@@ -161,12 +210,14 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
     row are one occurrence. A passage that overlaps its own first occurrence stays. Other
     columns are not read."""
     documents = documents.where(F.col(key).isNotNull())
-    units = text_units(documents, repeated_runs(documents, text, passage), key, text, min_words, passage)
-    place = F.struct(key, "start", "end")
-    firsts = (units.groupBy("digest", "other_digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-              .where(F.col("kept") != F.col("last")).drop("last"))
-    apart = (F.col(f"kept.{key}") != F.col(key)) | (F.col("kept.end") <= F.col("start"))
-    found = units.join(firsts, ["digest", "other_digest"]).where(apart).select(key, "start", "end", F.col(f"kept.{key}").alias("kept_in"))
+    units, place = text_units(documents, key, text, min_words, passage), F.struct(key, "start", "end")
+    ends = [F.min(place).alias("kept"), F.max(place).alias("last")]
+    firsts = units.groupBy("digest", "other_digest").agg(*ends, F.max("anchor").alias("anchor"), F.max("folded").alias("folded")).checkpoint()
+    unlike = (firsts.where(F.col("anchor").isNotNull()).groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches"), F.max("folded").alias("folded"))
+              .where("stretches > 1 or folded").select("anchor"))
+    passages = open_stretches(documents, firsts.join(unlike, "anchor").select("kept.*"), key, text, passage)
+    found = _seen_before(units, firsts, key).unionByName(
+        _seen_before(passages, passages.groupBy("digest", "other_digest").agg(*ends), key))
     # cut off what earlier stretches cover, then join neighbours that are kept in one document
     order = Window.partitionBy(key).orderBy("start", F.desc("end"), "kept_in")
     covered = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
@@ -177,20 +228,24 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def without_repeats(documents: DataFrame, repeats: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with the reported units cut out of ``text``, and ``kept_from``: for every
-    stretch that stays, its start in the original text. Texts without repeats are unchanged."""
-    cuts = repeats.groupBy(key).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("cuts"))
-    length = F.coalesce(F.length(text), F.lit(0)).cast("long")
-    begins = F.concat(F.array(F.lit(0).cast("long")), F.coalesce(F.col("cuts.end"), F.array().cast("array<bigint>")))
-    stops = F.concat(F.coalesce(F.col("cuts.start"), F.array().cast("array<bigint>")), F.array(length))
+    """``documents`` with the reported stretches cut out of ``text``, and two more columns:
+    ``kept_from``, for every part that stays its start in the original text, and ``removed``,
+    the ``start``, ``end`` and ``kept_in`` of every part cut out. Existing columns of these
+    names are replaced. Texts without repeats are unchanged."""
+    kept = [name for name in documents.columns if name not in (text, "kept_from", "removed")]
+    rows = documents.select(F.struct(*kept).alias("row"), F.col(key).alias("own_key"), F.col(text).alias("whole"))
+    joined = _with_spans(rows, repeats.select(F.col(key).alias("own_key"), "start", "end", "kept_in"), "own_key", "cuts", "left")
+    cuts = F.coalesce("cuts", F.array().cast(joined.schema["cuts"].dataType))
+    begins = F.concat(F.array(F.lit(0).cast("long")), cuts["end"])
+    stops = F.concat(cuts["start"], F.array(F.coalesce(F.length("whole"), F.lit(0)).cast("long")))
     spans = F.filter(F.arrays_zip(begins.alias("start"), stops.alias("stop")), lambda span: span["stop"] > span["start"])
-    pieces = F.transform("spans", lambda span: F.substring(F.col(text), span["start"].cast("int") + 1, (span["stop"] - span["start"]).cast("int")))
-    kept = [name for name in documents.columns if name not in (text, "kept_from")]
-    return documents.join(cuts, key, "left").withColumn("spans", spans).select(
-        *kept, F.when(F.col("cuts").isNull(), F.col(text)).otherwise(F.array_join(pieces, "")).alias(text),
-        F.col("spans.start").alias("kept_from"))
+    pieces = F.transform("spans", lambda span: F.substring("whole", span["start"].cast("int") + 1, (span["stop"] - span["start"]).cast("int")))
+    return joined.withColumns({"spans": spans, "cuts": cuts}).select(
+        "row.*", F.when(F.size("cuts") == 0, F.col("whole")).otherwise(F.array_join(pieces, "")).alias(text),
+        F.col("spans.start").alias("kept_from"), F.col("cuts").alias("removed"))
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every repeated passage, sentence or line of the corpus but its first occurrence."""
-    return find_repeats(spark.read.parquet(table_path(data_dir, "documents")))
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages, sentences and lines that an earlier one holds."""
+    documents = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    return without_repeats(documents, find_repeats(documents))

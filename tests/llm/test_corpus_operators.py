@@ -277,3 +277,28 @@ def test_empty_tables_give_empty_results(spark):
     assert language.identify_language(none, language.fit_language_model(none)).isEmpty()
     assert quality.score_quality(none, quality.fit_quality_model(none, none)).isEmpty()
     assert toxicity.score_toxicity(none, toxicity.fit_toxicity_model(none, none)).isEmpty()
+
+
+def test_repeats_inside_periodic_texts_and_clashing_columns(spark):
+    """Every run of 50 words is compared with all earlier ones, whatever repeats within a text."""
+    chance = random.Random(9)
+    fresh = iter(range(10 ** 6))
+    parts = {period: [f"p{period}x{i}" for i in range(period)] for period in (1, 2, 26, 27, 30, 49, 50, 60)}
+    rows = [[f"n{next(fresh)}" for _ in range(20)] + own * (240 // len(own)) + [f"n{next(fresh)}" for _ in range(20)] for own in parts.values()]
+    rows += [rows[chance.randrange(8)][chance.randrange(60):][:chance.randint(60, 200)] for _ in range(12)] + [rows[4], rows[5]]
+    seen, expected = {}, {}
+    for key, words in enumerate(rows):
+        covered = set()
+        for i in range(len(words) - 49):
+            first = seen.setdefault(tuple(words[i:i + 50]), (key, i))
+            if first[0] != key or first[1] + 50 <= i:
+                covered |= set(range(i, i + 50))
+        expected[key] = [word for i, word in enumerate(words) if i not in covered]
+    documents = frame(spark, [(key, " ".join(words), 7, "x") for key, words in enumerate(rows)], "doc_id long, text string, cuts int, spans string")
+    clean = repeats.without_repeats(documents, repeats.find_repeats(documents, min_words=10 ** 6)).collect()
+    assert {row.doc_id: row.text.split() for row in clean} == expected
+    assert {(row.cuts, row.spans) for row in clean} == {(7, "x")}
+    for row in clean:  # what stays lies at its original offsets
+        whole = " ".join(rows[row.doc_id])
+        stops = sorted([cut.start for cut in row.removed] + [len(whole)])
+        assert "".join(whole[start:next(stop for stop in stops if stop > start)] for start in row.kept_from) == row.text

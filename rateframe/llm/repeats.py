@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from rateframe.llm.blocks import RollingHash, code_points, letter_words, mix, text_blocks
 from rateframe.sources.tables import table_path
+from rateframe.sources.workspace import discard, materialize, run_folder
 
 MIN_WORDS = 5
 PASSAGE = 50
-#: Most spans that are sent to every task to meet the texts; above it both are shuffled.
-BROADCAST_SPANS = 1_000_000
+#: Most spans or digests that are sent to every task to meet the texts; above it both sides are shuffled.
+BROADCAST_ROWS = 1_000_000
 _OTHER = np.uint64(0xA0761D6478BD642F)
 #: First and last characters of scripts written without blanks: Thai to Myanmar, Khmer, kana, Han.
 _UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
@@ -171,7 +172,7 @@ def _with_spans(documents: DataFrame, spans: DataFrame, key: str, out: str, how:
     """``documents`` with the sorted spans (structs of all columns but ``key``) of each in ``out``."""
     stored = spans.checkpoint()
     grouped = stored.groupBy(key).agg(F.array_sort(F.collect_set(F.struct(*[c for c in spans.columns if c != key]))).alias(out))
-    return documents.join(F.broadcast(grouped) if stored.count() <= BROADCAST_SPANS else grouped, key, how)
+    return documents.join(F.broadcast(grouped) if stored.count() <= BROADCAST_ROWS else grouped, key, how)
 
 
 def open_stretches(documents: DataFrame, stretches: DataFrame, key: str, text: str, passage: int) -> DataFrame:
@@ -197,9 +198,10 @@ def open_stretches(documents: DataFrame, stretches: DataFrame, key: str, text: s
 
 def _seen_before(units: DataFrame, firsts: DataFrame, key: str) -> DataFrame:
     """The units that ``firsts`` has in an earlier place, which they do not overlap."""
-    again = firsts.where(F.col("kept") != F.col("last")).select("digest", "other_digest", "kept")
-    apart = (F.col(f"kept.{key}") != F.col(key)) | (F.col("kept.end") <= F.col("start"))
-    return units.join(again, ["digest", "other_digest"]).where(apart).select(key, "start", "end", F.col(f"kept.{key}").alias("kept_in"))
+    again = firsts.where("times > 1").select("digest", "other_digest", F.col(f"kept.{key}").alias("kept_in"), F.col("kept.end").alias("kept_end")).checkpoint()
+    again = F.broadcast(again) if again.count() <= BROADCAST_ROWS else again
+    apart = (F.col("kept_in") != F.col(key)) | (F.col("kept_end") <= F.col("start"))
+    return units.join(again, ["digest", "other_digest"]).where(apart).select(key, "start", "end", "kept_in")
 
 
 def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS, passage: int = PASSAGE) -> DataFrame:
@@ -211,13 +213,16 @@ def find_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text",
     columns are not read."""
     documents = documents.where(F.col(key).isNotNull())
     units, place = text_units(documents, key, text, min_words, passage), F.struct(key, "start", "end")
-    ends = [F.min(place).alias("kept"), F.max(place).alias("last")]
-    firsts = units.groupBy("digest", "other_digest").agg(*ends, F.max("anchor").alias("anchor"), F.max("folded").alias("folded")).checkpoint()
+    first = [F.min(place).alias("kept"), F.count(F.lit(1)).alias("times")]
+    folder = run_folder(documents.sparkSession, "repeats")
+    firsts = materialize(units.groupBy("digest", "other_digest").agg(*first, F.max("anchor").alias("anchor"), F.max("folded").alias("folded"))
+                         .where("times > 1 or anchor is not null"), folder)
     unlike = (firsts.where(F.col("anchor").isNotNull()).groupBy("anchor").agg(F.count(F.lit(1)).alias("stretches"), F.max("folded").alias("folded"))
               .where("stretches > 1 or folded").select("anchor"))
     passages = open_stretches(documents, firsts.join(unlike, "anchor").select("kept.*"), key, text, passage)
     found = _seen_before(units, firsts, key).unionByName(
-        _seen_before(passages, passages.groupBy("digest", "other_digest").agg(*ends), key))
+        _seen_before(passages, passages.groupBy("digest", "other_digest").agg(*first), key))
+    discard(documents.sparkSession, folder)  # what is needed of it is stored apart
     # cut off what earlier stretches cover, then join neighbours that are kept in one document
     order = Window.partitionBy(key).orderBy("start", F.desc("end"), "kept_in")
     covered = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))

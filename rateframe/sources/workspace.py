@@ -40,6 +40,14 @@ def output_folder(spark: SparkSession, job: str, path: str | None) -> str:
     return path.rstrip("/") if path else run_folder(spark, job)
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of ``run_folder`` once nothing reads it any more."""
+    if not folder.startswith(f"{shared_root(spark)}/rateframe/"):
+        raise ValueError(f"{folder} is no folder of this run")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a reader of the written table.
 

@@ -32,7 +32,10 @@ class Pieces:
         self.set_counts(np.append(30.0 ** (1 - self.sizes), [1e-3, 1.0]))
 
     def set_counts(self, counts: np.ndarray) -> None:
-        """Estimate every probability from (expected) counts; none becomes zero."""
+        """Estimate every probability from (expected) counts; none becomes zero. Without any
+        counts the present estimates stay."""
+        if not counts.sum():
+            return
         smoothed = counts + 1e-6 * counts.sum() / len(counts)
         self.logs = np.log(smoothed / smoothed.sum())
 

@@ -2,10 +2,8 @@
 
 The lattice model takes the pieces of an existing subword vocabulary. A text's probability
 is the product over its words of the sum over all ways to spell the word, and of one end.
-A word seen in training can also be spelled whole, by its share of the training tokens;
-the discount that leaves for pieces is the share of tokens that were new when they came.
-Piece probabilities are re-estimated from the distinct training words by expectation
-maximisation. Next to it stands a smoothed unigram model over whole words.
+Piece probabilities are re-estimated by expectation maximisation from the training words,
+each as often as it occurs. Next to it stands a smoothed unigram model over whole words.
 
 Both need each distinct word only once. Words are counted over the whole corpus and kept as
 a table with their lattice score. The most frequent words, a bounded number, are sent to
@@ -73,13 +71,14 @@ def word_counts(documents: DataFrame, training: str = "training", text: str = "t
 
 
 def fit_pieces(words: DataFrame, texts: int, pieces: list[str], iterations: int = ITERATIONS) -> Pieces:
-    """Estimate piece probabilities from all distinct training words and the number of texts."""
+    """Estimate piece probabilities from all training words, each as often as it occurs, and
+    the number of texts. Without training words the model keeps its first estimates."""
     model = Pieces(pieces)
     for _ in range(iterations):
         def expected(batches: Iterator[pa.RecordBatch], current: Pieces = model) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(len(current.logs))
             for batch in batches:
-                counts += current.words(batch.column("word").to_pylist(), np.ones(batch.num_rows))[1]
+                counts += current.words(batch.column("word").to_pylist(), batch.column("times").to_numpy().astype(float))[1]
             held = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({"piece": held, "times": counts[held]})
 
@@ -93,15 +92,11 @@ def fit_pieces(words: DataFrame, texts: int, pieces: list[str], iterations: int
     return model
 
 
-def _with_lattice(words: DataFrame, model: Pieces, train_tokens: int, whole: float) -> DataFrame:
-    """Add the base-10 log-probability ``lattice`` of every word; ``whole`` is the weight of
-    spelling a training word as one piece."""
+def _with_lattice(words: DataFrame, model: Pieces) -> DataFrame:
+    """Add the base-10 log-probability ``lattice`` of every word over all its segmentations."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spelled = model.words(batch.column("word").to_pylist())[0] + np.log(1 - whole)
-            with np.errstate(divide="ignore"):
-                seen = np.log(whole * batch.column("times").to_numpy() / max(1, train_tokens))
-            logs = np.logaddexp(spelled, seen) / np.log(10)
+            logs = model.words(batch.column("word").to_pylist())[0] / np.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(logs)], names=["word", "times", "lattice"])
 
     return words.select("word", "times").mapInArrow(scored, "word string, times long, lattice double")
@@ -150,9 +145,7 @@ def score_likelihood(documents: DataFrame, pieces: list[str], training: str = "t
     words, distinct = counted.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.when(F.col("times") > 0, 1))).first()
     train_tokens, distinct = words + texts, distinct + (texts > 0)
     model = fit_pieces(counted, texts, pieces)
-    whole = train_tokens / (train_tokens + distinct) if texts else 0.0
-    table = materialize(_with_lattice(counted, model, train_tokens, whole), f"{folder}/scores")
-    end = whole * texts / max(1, train_tokens) + (1 - whole) * np.exp(model.logs[model.end])
+    table = materialize(_with_lattice(counted, model), f"{folder}/scores")
 
     log_total = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
     base = F.log10(F.col("times") + 0.5) - log_total
@@ -170,7 +163,7 @@ def score_likelihood(documents: DataFrame, pieces: list[str], training: str = "t
         key, (F.col("words") + 1).alias("n_tokens"), (F.col("known") + int(texts > 0)).alias("n_known"),
         F.lit(int(train_tokens)).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(texts + 0.5) - log_total)).alias("base_score"),
-        (F.col("lattice") + float(np.log10(end))).alias("score"))
+        (F.col("lattice") + float(model.logs[model.end] / np.log(10))).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -37,7 +37,7 @@ def scaled_vectors(embeddings: DataFrame, key: str = "vec_id", vector: str = "em
 
 
 def _blocks(vectors: DataFrame, size: int) -> DataFrame:
-    """Pack rows into blocks: ``ids``, ``width`` and the ``matrix`` of 32-bit components.
+    """Pack rows into blocks: ``ids``, ``width`` and the ``matrix`` of 64-bit components.
 
     Shorter vectors are filled up with zeros, which add nothing to an inner product."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +46,7 @@ def _blocks(vectors: DataFrame, size: int) -> DataFrame:
                 part = batch.slice(start, size)
                 column = part.column("vector")
                 lengths = np.diff(column.offsets.to_numpy())
-                matrix = np.zeros((part.num_rows, max(1, int(lengths.max(initial=1)))), np.int32)
+                matrix = np.zeros((part.num_rows, max(1, int(lengths.max(initial=1)))), np.int64)
                 matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_pydict({"ids": pa.array([part.column("vec_id").to_numpy().tobytes()], pa.binary()),
                                                   "width": pa.array([matrix.shape[1]], pa.int32()), "matrix": pa.array([matrix.tobytes()], pa.binary())})
@@ -68,7 +68,8 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     Equal scores go to the smaller id. The vectors of highest bound are read first; of the
     others only those whose bound reaches the k-th best score so far can change the result."""
     cells = np.floor_divide(vectors, CELL) * float(CELL)
-    reach = np.maximum(queries, 0).sum(axis=1) * (CELL - 1)
+    reach = np.maximum(queries, 0).sum(axis=1) * float(CELL - 1)
+    reach += 1e-14 * np.abs(queries).sum(axis=1) * float(np.abs(cells).max(initial=0))  # rounding of very large components
     bounds = queries.astype(np.float64) @ cells.T + reach[:, None]
     bounds[query_ids[:, None] == ids[None, :]] = -np.inf
     first = min(8 * count, len(ids))
@@ -94,8 +95,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEIGHBO
         for batch in batches:
             for row in batch.to_pylist():
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                block = np.frombuffer(row["matrix"], np.int32).reshape(len(ids), -1)
-                asked = np.frombuffer(row["queries"], np.int32).reshape(len(query_ids), -1)
+                block = np.frombuffer(row["matrix"], np.int64).reshape(len(ids), -1)
+                asked = np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1)
                 width = min(block.shape[1], asked.shape[1])
                 found = search_block(asked[:, :width], query_ids, block[:, :width], ids, count)
                 if found:

@@ -302,3 +302,34 @@ def test_repeats_inside_periodic_texts_and_clashing_columns(spark):
         whole = " ".join(rows[row.doc_id])
         stops = sorted([cut.start for cut in row.removed] + [len(whole)])
         assert "".join(whole[start:next(stop for stop in stops if stop > start)] for start in row.kept_from) == row.text
+
+
+def test_vector_search_with_very_large_components(spark):
+    rows = [(0, [1e7, -1.0]), (1, [1.0, 0.0]), (2, [1e7, 2.0]), (3, [-1e7, 0.5]), (4, [9e6, 0.0])]
+    vectors = neighbours.scaled_vectors(frame(spark, rows, "vec_id long, embedding array<double>"))
+    whole = {key: [math.floor(256 * x) for x in vector] for key, vector in rows}
+    found = neighbours.nearest_vectors(vectors, vectors.where("vec_id < 2"), 3).collect()
+    for query in (0, 1):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], whole[key], strict=True)), key) for key in whole if key != query)[:3]
+        assert sorted(tuple(row)[1:] for row in found if row.query_id == query) == [(rank + 1, key, -score) for rank, (score, key) in enumerate(scores)]
+
+
+def test_likelihood_without_training_rows_is_finite(spark):
+    documents = frame(spark, [(1, "oak elm", False), (2, None, False)], "doc_id long, text string, training boolean")
+    for row in likelihood.score_likelihood(documents, ["▁", "o", "a", "k"]).collect():
+        assert -1000 < row.score < 0 and row.n_known == row.train_tokens == 0
+
+
+def test_samples_are_the_least_hashes_of_each_label(spark):
+    from pyspark.sql import functions as F
+
+    from rateframe.llm.samples import sample_by_label
+
+    rows = frame(spark, [(i, None if i % 50 == 0 else f"l{i % 3 if i % 4 else 0}") for i in range(3000)], "id long, label string")
+    ordered = {}
+    for row in rows.dropna().orderBy(F.xxhash64("id"), "id").collect():
+        ordered.setdefault(row.label, []).append(row.id)
+    found = {}
+    for row in sample_by_label(rows, "id", "label", 700).collect():
+        found.setdefault(row.sample_label, set()).add(row.sample_key)
+    assert found == {label: set(ids[:700]) for label, ids in ordered.items()}

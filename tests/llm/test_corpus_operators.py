@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rateframe.llm import decontamination, language, likelihood, near_duplicates, neighbours, packing, personal, quality, repeats, toxicity
@@ -321,8 +322,6 @@ def test_likelihood_without_training_rows_is_finite(spark):
 
 
 def test_samples_are_the_least_hashes_of_each_label(spark):
-    from pyspark.sql import functions as F
-
     from rateframe.llm.samples import sample_by_label
 
     rows = frame(spark, [(i, None if i % 50 == 0 else f"l{i % 3 if i % 4 else 0}") for i in range(3000)], "id long, label string")
@@ -333,3 +332,23 @@ def test_samples_are_the_least_hashes_of_each_label(spark):
     for row in sample_by_label(rows, "id", "label", 700).collect():
         found.setdefault(row.sample_label, set()).add(row.sample_key)
     assert found == {label: set(ids[:700]) for label, ids in ordered.items()}
+
+
+def test_cells_bound_every_score_and_spare_most_exact_vectors(spark):
+    chance = np.random.default_rng(8)
+    matrix = chance.integers(-300, 300, (500, 24))
+    matrix[0] = 7
+    matrix[1] *= 10 ** 6
+    least, greatest = neighbours.score_bounds(matrix[:20], *neighbours.quantise(matrix))
+    scores = matrix[:20] @ matrix.T
+    assert (least <= scores).all() and (scores <= greatest).all()
+    vectors = frame(spark, [(i, row) for i, row in enumerate(matrix[2:].tolist())], "vec_id long, vector array<long>")
+    opened = neighbours.candidates(neighbours.approximation_file(vectors), vectors.where("vec_id < 20"), 5).count()
+    assert 5 * 20 <= opened < 498 * 20 / 10
+
+
+def test_vector_search_with_few_or_no_vectors(spark):
+    vectors = frame(spark, [(1, [1, 2]), (2, [3]), (2, [3]), (3, [-1, 0])], "vec_id long, vector array<long>").withColumn("bound", F.lit("x"))
+    assert sorted(map(tuple, neighbours.nearest_vectors(vectors, vectors.where("vec_id = 1")).collect())) == [(1, 1, 2, 3), (1, 2, 3, -1)]
+    assert neighbours.nearest_vectors(vectors, vectors.where("false")).count() == 0
+    assert neighbours.nearest_vectors(vectors.where("false"), vectors).count() == 0

@@ -1,8 +1,8 @@
 """Ingest, catalogue checks and revision jobs.
 
 ``merge_revisions`` maintains a stored survey table in place: valid revisions newer than
-those applied before rewrite only the ``year_start`` partitions that hold their records
-(Spark's dynamic partition overwrite). Retracted records stay in the files with a mark and
+those applied before rewrite only the ``year_start`` partitions that hold their records,
+and the new files take effect at once when all are written. Retracted records stay in the files with a mark and
 ``stored_records`` leaves them out, so a repeated or late revision finds what it refers to
 and changes nothing.
 """
@@ -18,6 +18,7 @@ from rateframe.operators.filters import one_per_key
 from rateframe.operators.validation import classify_rows, conformance_issues
 from rateframe.plans import recipes, sql_text
 from rateframe.plans.cleaning import summarize_states
+from rateframe.sources.stored_tables import StoredTable
 from rateframe.sources.tables import rate_revisions, survey_locations, survey_questions, survey_rates
 from rateframe.sources.workspace import output_folder
 
@@ -153,32 +154,29 @@ def merge_revisions(spark: SparkSession, table: str, revisions: DataFrame, quara
     names the revision applied to each record (``revision_id``, ``published_at``) and marks
     withdrawn records; read it with ``stored_records``.
     """
-    stored = spark.read.parquet(table)
+    target = StoredTable(spark, table)
+    stored = target.read()
     classified = rev.classify_revisions(revisions, stored.select("record_id")).checkpoint()
     rev.quarantined(classified).write.mode("overwrite").parquet(quarantine)
     newer = rev.newer_than_applied(stored, rev.latest_valid(classified), partition_column).checkpoint()
-    touched = newer.select(partition_column).distinct().collect()
-    if not touched:
-        return
-    in_touched = None
-    for (value,) in touched:
-        term = F.col(partition_column).eqNullSafe(F.lit(value))
-        in_touched = term if in_touched is None else in_touched | term
-    # Dynamic partition overwrite writes the new files to a staging folder and swaps
-    # the touched partitions in at commit, so the table can be read while it is written.
-    (rev.apply_latest(stored.where(in_touched), newer).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column).parquet(table))
+    touched = [value for (value,) in newer.select(partition_column).distinct().collect()]
+    if touched:
+        target.replace(rev.apply_latest(target.read(touched), newer), F.col(partition_column))
 
 
 def store_records(records: DataFrame, table: str, partition_column: str = PARTITION_COLUMN) -> None:
-    """Write one row per record as a stored table ready for ``merge_revisions``."""
-    rev.unrevised(records).write.mode("overwrite").partitionBy(partition_column).parquet(table)
+    """Write one row per record as a new stored table ready for ``merge_revisions``.
+
+    ``partition_column`` holds whole numbers, such as years."""
+    target = StoredTable(records.sparkSession, table)
+    if target.exists():
+        raise FileExistsError(f"there is already a stored table at {table}")
+    target.replace(rev.unrevised(records), F.col(partition_column))
 
 
 def stored_records(spark: SparkSession, table: str) -> DataFrame:
     """The records of a stored table as revised so far, without the retracted ones."""
-    return rev.current_records(spark.read.parquet(table))
+    return rev.current_records(StoredTable(spark, table).read())
 
 
 def apply_rate_revisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

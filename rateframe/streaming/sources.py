@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-BUCKET = "_bucket"
+from rateframe.sources.stored_tables import StoredTable
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
@@ -25,37 +24,23 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
                  .parquet(folder))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def upsert_latest(table: StoredTable, updates: DataFrame, key: str, order: Sequence[str], buckets: int = 16) -> None:
+    """Merge ``updates`` into a stored table, keeping per ``key`` the row with the greatest
+    ``order`` values.
 
-
-def upsert_latest(spark: SparkSession, table: str, updates: DataFrame, key: str,
-                  order: Sequence[str], buckets: int = 16) -> None:
-    """Merge ``updates`` into the Parquet table at ``table``, keeping per ``key`` the row
-    with the greatest ``order`` values.
-
-    The table is partitioned by a hash bucket of the key; only buckets that receive
-    updates are rewritten (dynamic partition overwrite, which swaps the new files in at
-    commit, so the table may be read while it is written). Keeping the greatest row is
-    associative, commutative and idempotent, so replaying a micro-batch, re-sent rows
-    and late rows change nothing.
+    The table is split by a hash bucket of the key, and only buckets that receive updates
+    are rewritten, so ``buckets`` should grow with the table; it must stay the same over a
+    table's life. Keeping the greatest row is associative, commutative and idempotent, so
+    replaying a micro-batch, re-sent rows and late rows change nothing.
     """
-    cols = [c for c in updates.columns if c != BUCKET]
-    updates = updates.select(*cols).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    touched = [row[0] for row in updates.select(bucket).distinct().collect()]
     if not touched:
+        if not table.exists():
+            table.replace(updates, bucket)  # an empty table still has columns
         return
-    combined = updates
-    if _exists(spark, table):
-        current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET)
-        combined = current.unionByName(updates)
-    others = [c for c in cols if c != key and c not in order]
-    best = combined.groupBy(key).agg(F.max(F.struct(*order, *others, BUCKET)).alias("_best"))
-    merged = best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [*order, *others, BUCKET]])
-    (merged.select(*cols, BUCKET).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BUCKET).parquet(table))
+    combined = table.read(touched).select(*updates.columns).unionByName(updates) if table.exists() else updates
+    others = [c for c in updates.columns if c != key and c not in order]
+    best = combined.groupBy(key).agg(F.max(F.struct(*order, *others)).alias("_best"))
+    merged = best.select(key, *[F.col(f"_best.{c}").alias(c) for c in [*order, *others]])
+    table.replace(merged.select(*updates.columns), bucket)

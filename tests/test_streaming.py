@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_root
 from rateframe.operators import revisions as rev
 from rateframe.plans import recipes
+from rateframe.sources.stored_tables import StoredTable
 from rateframe.sources.workspace import run_folder
 from rateframe.streaming.clean_stream import run_clean_stream, run_state_year_stream
 from rateframe.streaming.revision_stream import run_revision_stream
@@ -64,7 +65,7 @@ def test_revision_stream_keeps_the_latest_valid_revision(spark):
     run_revision_stream(spark, landing, "*.parquet", records, table, quarantine, ckpt)
     classified = rev.classify_revisions(spark.read.parquet(landing), records.select("record_id"))
     want = rev.latest_valid(classified).select(*rev.LATEST_COLUMNS)
-    got = spark.read.parquet(table).select(*rev.LATEST_COLUMNS)
+    got = StoredTable(spark, table).read().select(*rev.LATEST_COLUMNS)
     assert_same_rows(got, [tuple(r) for r in want.collect()])
-    bad = spark.read.parquet(quarantine)
+    bad = StoredTable(spark, quarantine).read()
     assert bad.count() == bad.select("revision_id").distinct().count() == rev.quarantined(classified).count()

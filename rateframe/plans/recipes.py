@@ -62,12 +62,12 @@ def fill_strata(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in STRATUM_DEFAULTS.items()})
 
 
-def repaired_rows(raw: DataFrame) -> DataFrame:
+def repaired_rows(raw: DataFrame, *also: str) -> DataFrame:
     """``keyword_rows`` with missing rates and places dropped, strata filled, ranges kept.
 
     Valid rows: rate present and within 0 to 100, year from 2010 to 2023.
     """
-    df = keyword_rows(raw)
+    df = keyword_rows(raw, *also)
     df = df.where(present("obesity_rate") & F.col("state").isNotNull())
     return fill_strata(df).where((F.col("obesity_rate") >= 0) & (F.col("obesity_rate") <= 100)
                     & (F.col("year") > 2009) & (F.col("year") < 2024))

@@ -11,9 +11,10 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck
-from rateframe.plans import cleaning, comparisons, evaluation, features, profiling, revisions, tuning
+from rateframe.plans import (changes, cleaning, comparisons, evaluation, features, history, profiling, revisions,
+                             trend_models, tuning)
 
-MODULES = (cleaning, profiling, features, evaluation, revisions, comparisons, tuning)
+MODULES = (cleaning, profiling, features, evaluation, revisions, comparisons, tuning, changes, history, trend_models)
 
 
 def _cases():

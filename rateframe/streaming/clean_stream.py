@@ -31,7 +31,7 @@ def cleaned_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_clean_stream(spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str,
-                     max_files: int = 1) -> None:
+                     max_files: int | None = None) -> None:
     """Process every available file of the release stream, appending cleaned rows.
 
     Restarting with the same ``checkpoint`` resumes after the last committed batch.
@@ -44,7 +44,7 @@ def run_clean_stream(spark: SparkSession, source: str, pattern: str, table: str,
 
 
 def run_state_year_stream(spark: SparkSession, source: str, pattern: str, table: str, checkpoint: str,
-                          max_files: int = 1) -> None:
+                          max_files: int | None = None) -> None:
     """Maintain running count and mean rate per (state, year) of the cleaned stream.
 
     Each micro-batch writes the complete aggregate (one row per state and year) over

@@ -22,7 +22,7 @@ from rateframe.streaming.sources import file_stream, upsert_latest
 
 
 def run_revision_stream(spark: SparkSession, source: str, pattern: str, records: DataFrame, table: str,
-                        quarantine: str, checkpoint: str, max_files: int = 1, buckets: int = 16) -> None:
+                        quarantine: str, checkpoint: str, max_files: int | None = None, buckets: int = 16) -> None:
     """Process every available revision file, upserting into ``table`` and ``quarantine``.
 
     Both are stored tables of ``buckets`` parts (see upsert_latest); read them with

@@ -11,17 +11,22 @@ from pyspark.sql import types as T
 from rateframe.sources.stored_tables import StoredTable
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                max_files: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern`` as a stream, oldest first.
+BATCH_BYTES = 512 << 20
+
 
-    ``max_files`` files per micro-batch; a release delivered in pieces is processed
-    piece by piece, and the checkpoint records which files were consumed.
+def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
+                max_files: int | None = None) -> DataFrame:
+    """Parquet tables of ``folder`` matching ``pattern`` as a stream of files, oldest first.
+
+    A match is a file or, as Spark writes tables, a folder of part files; parts that arrive
+    in such a folder later belong to the stream too. A micro-batch takes ``max_files`` files,
+    or by default files of up to ``BATCH_BYTES`` together, so a table of many small parts
+    needs few batches. A release delivered in pieces is processed piece by piece, and the
+    checkpoint records which files were consumed.
     """
-    return (spark.readStream.schema(schema)
-                 .option("pathGlobFilter", pattern)
-                 .option("maxFilesPerTrigger", max_files)
-                 .parquet(folder))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return (spark.readStream.schema(schema).option(*limit)
+                 .parquet(f"{folder}/{{{pattern}}}"))  # braces: a plain name is a pattern as well
 
 
 def upsert_latest(table: StoredTable, updates: DataFrame, key: str, order: Sequence[str], buckets: int = 16) -> None:

@@ -11,7 +11,7 @@ from rateframe.operators import revisions as rev
 from rateframe.plans import recipes
 from rateframe.sources.stored_tables import StoredTable
 from rateframe.sources.workspace import run_folder
-from rateframe.streaming.clean_stream import run_clean_stream, run_state_year_stream
+from rateframe.streaming.clean_stream import run_clean_stream, run_state_year_stream, stream_clean_release
 from rateframe.streaming.revision_stream import run_revision_stream
 
 PIECES = 3
@@ -69,3 +69,19 @@ def test_revision_stream_keeps_the_latest_valid_revision(spark):
     assert_same_rows(got, [tuple(r) for r in want.collect()])
     bad = StoredTable(spark, quarantine).read()
     assert bad.count() == bad.select("revision_id").distinct().count() == rev.quarantined(classified).count()
+
+
+def _parted_release(spark, folder: str) -> str:
+    """A release folder whose tables are folders of part files."""
+    for table in ("survey_rates", "rate_revisions"):
+        for piece in range(PIECES):
+            _deliver(spark, table, f"{folder}/{table}.parquet", piece)
+    return folder
+
+
+def test_clean_stream_reads_a_table_of_part_files(spark, scratch):
+    release = _parted_release(spark, f"{scratch}/release")
+    want = recipes.clean_app(spark.read.parquet(f"{release}/survey_rates.parquet"))
+    assert_same_rows(stream_clean_release(spark, release, f"{scratch}/out"), [tuple(r) for r in want.collect()])
+    run_clean_stream(spark, release, "survey_rates.parquet", f"{scratch}/table", f"{scratch}/checkpoint", max_files=1)
+    assert_same_rows(spark.read.parquet(f"{scratch}/table").select(*want.columns), [tuple(r) for r in want.collect()])

@@ -11,7 +11,7 @@ from rateframe.operators import revisions as rev
 from rateframe.plans import recipes
 from rateframe.sources.stored_tables import StoredTable
 from rateframe.sources.workspace import run_folder
-from rateframe.streaming.clean_stream import run_clean_stream, run_state_year_stream, stream_clean_release
+from rateframe.streaming.clean_stream import run_clean_stream, run_state_year_stream, stream_clean_release, stream_state_year_rates
 from rateframe.streaming.revision_stream import run_revision_stream
 
 PIECES = 3
@@ -85,3 +85,10 @@ def test_clean_stream_reads_a_table_of_part_files(spark, scratch):
     assert_same_rows(stream_clean_release(spark, release, f"{scratch}/out"), [tuple(r) for r in want.collect()])
     run_clean_stream(spark, release, "survey_rates.parquet", f"{scratch}/table", f"{scratch}/checkpoint", max_files=1)
     assert_same_rows(spark.read.parquet(f"{scratch}/table").select(*want.columns), [tuple(r) for r in want.collect()])
+
+
+def test_state_year_stream_reads_a_table_of_part_files(spark, scratch):
+    release = _parted_release(spark, f"{scratch}/release")
+    want = (recipes.clean_app(spark.read.parquet(f"{release}/survey_rates.parquet")).groupBy("state", "year")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("obesity_rate").alias("mean_rate")))
+    assert_same_rows(stream_state_year_rates(spark, release, f"{scratch}/out"), [tuple(r) for r in want.collect()])

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, data_root
 from rateframe.operators import revisions as rev
 from rateframe.plans import recipes
+from rateframe.plans.revisions import latest_revision_per_record
 from rateframe.sources.stored_tables import StoredTable
 from rateframe.sources.workspace import run_folder
 from rateframe.streaming.clean_stream import run_clean_stream, run_state_year_stream, stream_clean_release, stream_state_year_rates
-from rateframe.streaming.revision_stream import run_revision_stream
+from rateframe.streaming.revision_stream import run_revision_stream, stream_latest_revision
 
 PIECES = 3
 
@@ -92,3 +93,9 @@ def test_state_year_stream_reads_a_table_of_part_files(spark, scratch):
     want = (recipes.clean_app(spark.read.parquet(f"{release}/survey_rates.parquet")).groupBy("state", "year")
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("obesity_rate").alias("mean_rate")))
     assert_same_rows(stream_state_year_rates(spark, release, f"{scratch}/out"), [tuple(r) for r in want.collect()])
+
+
+def test_revision_stream_reads_a_table_of_part_files(spark, scratch):
+    release = _parted_release(spark, f"{scratch}/release")
+    want = latest_revision_per_record(spark, release)
+    assert_same_rows(stream_latest_revision(spark, release, f"{scratch}/out"), [tuple(r) for r in want.collect()])

@@ -7,6 +7,8 @@ size-checked broadcast join, so the release rows are never shuffled for them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,13 @@ def classify_rows(raw: DataFrame, locations: DataFrame, questions: DataFrame) ->
     return tagged.withColumn("reason", reason).drop("_loc", "_q").select(*raw.columns, "reason")
 
 
+def differing_rows(rows: DataFrame, catalogue: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """The ``rows`` with a catalogue entry that differs from them in any of ``fields``, copies included."""
+    entries = _catalogue(catalogue.select(F.col(key).alias("_cat_key"), *[F.col(f).alias(f"_cat_{f}") for f in fields]))
+    same = reduce(and_, [F.col(f).eqNullSafe(F.col(f"_cat_{f}")) for f in fields])
+    return rows.join(entries, (F.col(key) == F.col("_cat_key")) & ~same, "left_semi")
+
+
 def conformance_issues(records: DataFrame, catalogue: DataFrame, key: str,
                        fields: Sequence[str]) -> DataFrame:
     """Rows (record_id, field, raw_value, catalogue_value) where a copied field differs.

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from rateframe.operators import revisions as rev
 from rateframe.operators.filters import one_per_key
-from rateframe.operators.validation import classify_rows, conformance_issues
+from rateframe.operators.validation import classify_rows, conformance_issues, differing_rows
 from rateframe.plans import recipes, sql_text
 from rateframe.plans.cleaning import summarize_states
 from rateframe.sources.stored_tables import StoredTable
@@ -82,13 +82,16 @@ CONFORMANCE_COLUMNS = ["record_id", "location_id", "location_abbr", "location_de
 
 
 def catalogue_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose copied place or question fields differ from the catalogues."""
-    records = survey_rates(spark, data_dir).select(*CONFORMANCE_COLUMNS).distinct()
-    places = conformance_issues(records, survey_locations(spark, data_dir), "location_id",
-                                ["location_abbr", "location_desc"])
-    questions = conformance_issues(records, survey_questions(spark, data_dir), "question_id",
-                                   ["class", "topic", "question"])
-    return places.unionByName(questions)
+    """Records whose copied place or question fields differ from the catalogues.
+
+    Rows are compared where they are read, and copies are removed among the differing rows
+    only, so rows that agree with the catalogues are never shuffled."""
+    rows = survey_rates(spark, data_dir).select(*CONFORMANCE_COLUMNS)
+    issues = [conformance_issues(differing_rows(rows, catalogue, key, fields).distinct(), catalogue, key, fields)
+              for catalogue, key, fields in (
+                  (survey_locations(spark, data_dir), "location_id", ["location_abbr", "location_desc"]),
+                  (survey_questions(spark, data_dir), "question_id", ["class", "topic", "question"]))]
+    return issues[0].unionByName(issues[1])
 
 
 def _conformance_sql(catalogue: str, key: str, fields: list[str]) -> str:

@@ -15,12 +15,13 @@ from pyspark.sql.utils import AnalysisException
 
 from rateframe.operators import revisions as rev
 from rateframe.operators.filters import one_per_key
+from rateframe.operators.positions import one_stored_copy
 from rateframe.operators.validation import classify_rows, conformance_issues, differing_rows
 from rateframe.plans import recipes, sql_text
 from rateframe.plans.cleaning import summarize_states
 from rateframe.sources.stored_tables import StoredTable
 from rateframe.sources.tables import rate_revisions, survey_locations, survey_questions, survey_rates
-from rateframe.sources.workspace import output_folder
+from rateframe.sources.workspace import open_writers, output_folder
 
 INGEST_COLUMNS = ["record_id", "year_start", "year_end", "location_id", "location_desc", "question_id",
                   "topic", "question", "data_value", "stratification_category_id1", "stratification_id1"]
@@ -40,15 +41,16 @@ def ingest_release_validated(spark: SparkSession, data_dir: str, output: str | N
     record; readable as a table partitioned by year_start) and ``status=quarantine``
     the bad rows with ``reason``, their first broken rule. ``<output>/counts`` holds
     rows read, kept, collapsed (re-delivered copies) and quarantined, taken from the
-    Parquet footers of the input and the written tables, so the release is scanned
-    once. Returns the stored good rows.
+    Parquet footers of the input and the written tables. Whole rows are read once and
+    written where they are read; only keys are shuffled. Returns the stored good rows.
     """
     folder = output_folder(spark, "ingest_release_validated", output)
     raw = survey_rates(spark, data_dir)
-    classified = classify_rows(raw, survey_locations(spark, data_dir), survey_questions(spark, data_dir))
+    classified = classify_rows(one_stored_copy(raw, "record_id"), survey_locations(spark, data_dir), survey_questions(spark, data_dir))
     status = F.when(F.col("reason").isNull(), "good").otherwise("quarantine")
-    (one_per_key(classified, "record_id").withColumn("status", status)
-        .write.mode("overwrite").partitionBy("status", PARTITION_COLUMN).parquet(f"{folder}/release"))
+    with open_writers(spark):
+        (classified.withColumn("status", status)
+            .write.mode("overwrite").partitionBy("status", PARTITION_COLUMN).parquet(f"{folder}/release"))
     stored = spark.read.parquet(f"{folder}/release/status=good")
     read = raw.count()
     kept = stored.count()

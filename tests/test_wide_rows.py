@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from conftest import assert_same_rows
+from rateframe.operators.positions import one_stored_copy
 from rateframe.operators.validation import differing_rows
 
 
@@ -12,3 +14,11 @@ def test_only_rows_that_differ_from_the_catalogue_are_kept(spark):
     found = differing_rows(rows, places, "location_id", ["location_desc"])
     assert sorted(row.record_id for row in found.collect()) == [2, 2, 3]
     assert "hashpartitioning" not in found._jdf.queryExecution().toString()
+
+
+def test_copies_are_removed_without_shuffling_whole_rows(spark, scratch):
+    spark.range(200_000).selectExpr("id % 199990 AS record_id", "concat('text ', id % 199990) AS text").coalesce(2).write.parquet(scratch + "/rows")
+    table = spark.read.parquet(scratch + "/rows")
+    found = one_stored_copy(table, "record_id")
+    assert_same_rows(found, [tuple(row) for row in table.distinct().collect()])
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()

@@ -15,7 +15,8 @@ from pyspark.sql.utils import AnalysisException
 
 from rateframe.operators import revisions as rev
 from rateframe.operators.filters import one_per_key
-from rateframe.operators.positions import one_stored_copy
+from rateframe.operators.joins import saved_and_small
+from rateframe.operators.positions import one_stored_copy, places, split_rows
 from rateframe.operators.validation import classify_rows, conformance_issues, differing_rows
 from rateframe.plans import recipes, sql_text
 from rateframe.plans.cleaning import summarize_states
@@ -163,10 +164,17 @@ def merge_revisions(spark: SparkSession, table: str, revisions: DataFrame, quara
     stored = target.read()
     classified = rev.classify_revisions(revisions, stored.select("record_id")).checkpoint()
     rev.quarantined(classified).write.mode("overwrite").parquet(quarantine)
-    newer = rev.newer_than_applied(stored, rev.latest_valid(classified), partition_column).checkpoint()
+    newer, few = saved_and_small(rev.newer_than_applied(stored, rev.latest_valid(classified), partition_column))
     touched = [value for (value,) in newer.select(partition_column).distinct().collect()]
-    if touched:
-        target.replace(rev.apply_latest(target.read(touched), newer), F.col(partition_column))
+    if not touched:
+        return
+    current = target.read(touched)
+    if few:
+        merged = rev.apply_latest(current, newer)
+    else:  # only the records to revise are shuffled
+        revised, others = split_rows(current, places(current, "record_id").join(newer.select("record_id"), "record_id", "left_semi"))
+        merged = rev.apply_latest(revised, newer).unionByName(others)
+    target.replace(merged, F.col(partition_column))
 
 
 def store_records(records: DataFrame, table: str, partition_column: str = PARTITION_COLUMN) -> None:
@@ -191,7 +199,7 @@ def apply_rate_revisions(spark: SparkSession, data_dir: str, output: str | None
     ``<output>/quarantine``.
     """
     folder = output_folder(spark, "apply_rate_revisions", output)
-    store_records(one_per_key(survey_rates(spark, data_dir), "record_id"), f"{folder}/table")
+    store_records(one_stored_copy(survey_rates(spark, data_dir), "record_id"), f"{folder}/table")
     merge_revisions(spark, f"{folder}/table", rate_revisions(spark, data_dir), f"{folder}/quarantine")
     return stored_records(spark, f"{folder}/table").select(*APPLIED_COLUMNS)
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from rateframe.sources.workspace import open_writers
+
 PART = "_part"
 NO_VALUE = "none"
 LOG = "version long, part string, path string, columns string"
@@ -71,7 +73,8 @@ class StoredTable:
         current = self._current()
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         parted = rows.withColumn(PART, F.coalesce(partition.cast("string"), F.lit(NO_VALUE)))
-        parted.write.partitionBy(PART).parquet(folder)
+        with open_writers(self.spark):
+            parted.write.partitionBy(PART).parquet(folder)
         parts = [row[PART] for row in self.spark.read.schema(parted.schema).parquet(folder).select(PART).distinct().collect()]
         version = current[None].version + 1 if current else 1
         entries = [(version, None, None, rows.schema.json())] + [(version, part, f"{folder}/{PART}={part}", None) for part in parts]

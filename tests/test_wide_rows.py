@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from conftest import assert_same_rows
+from rateframe.operators import revisions as rev
 from rateframe.operators.positions import one_stored_copy
 from rateframe.operators.validation import differing_rows
+from rateframe.plans import revisions
+from rateframe.plans.revisions import apply_rate_revisions
 
 
 def test_only_rows_that_differ_from_the_catalogue_are_kept(spark):
@@ -22,3 +25,13 @@ def test_copies_are_removed_without_shuffling_whole_rows(spark, scratch):
     found = one_stored_copy(table, "record_id")
     assert_same_rows(found, [tuple(row) for row in table.distinct().collect()])
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_revisions_shuffle_only_the_records_that_they_change(spark, odd, scratch, monkeypatch):
+    want = [tuple(row) for row in apply_rate_revisions(spark, odd, f"{scratch}/few").collect()]
+    merged = []
+    apply_latest = rev.apply_latest
+    monkeypatch.setattr(revisions, "saved_and_small", lambda rows: (rows.checkpoint(), False))
+    monkeypatch.setattr(rev, "apply_latest", lambda marked, latest: merged.append((marked.count(), latest.count())) or apply_latest(marked, latest))
+    assert_same_rows(apply_rate_revisions(spark, odd, f"{scratch}/many"), want)
+    assert merged and all(0 < records == changes for records, changes in merged)

@@ -82,10 +82,11 @@ def lsh_bucket_vote(train: DataFrame, test: DataFrame, features: str, label: str
                                       numHashTables=bands * rows_per_band, seed=seed).fit(train)
 
     def buckets(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-        hashed = lsh.transform(df.select(*cols, features))
-        values = F.transform("_hashes", lambda v: vector_to_array(v)[0])
+        # a column of its own, so that the vectors are unpacked once a row and not for every use
+        hashed = lsh.transform(df.select(*cols, features)).select(
+            *cols, F.transform("_hashes", lambda v: vector_to_array(v)[0]).alias("_values"))
         keys = F.array(*[F.struct(F.lit(b).alias("_band"),
-                                  F.xxhash64(*[F.element_at(values, b + j * bands + 1)
+                                  F.xxhash64(*[F.element_at("_values", b + j * bands + 1)
                                                for j in range(rows_per_band)]).alias("_bucket"))
                          for b in range(bands)])
         return hashed.select(*cols, F.inline(keys))

@@ -11,7 +11,7 @@ import pytest
 
 from conftest import data_root
 from rateframe.operators.fences import filter_group_fence
-from rateframe.plans import cleaning, evaluation, recipes
+from rateframe.plans import cleaning, evaluation, models, recipes
 from rateframe.sources.tables import survey_rates
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -62,3 +62,9 @@ def test_no_python_udfs_in_cleaning_and_evaluation(spark, small):
     for job in (cleaning.clean_education_release, cleaning.state_rate_summary, evaluation.band_silhouette,
                 evaluation.band_classification_scores):
         assert not any(node in plan_of(job(spark, small)) for node in PYTHON_NODES), job.__name__
+
+
+def test_neighbour_hashes_are_unpacked_once_a_row(spark, small):
+    plan = plan_of(models.approximate_rate_neighbours(spark, small))
+    unpacked = [line for line in plan.splitlines() if "transform(" in line]
+    assert 1 <= len(unpacked) <= 2 and all(line.count("transform(") == 1 for line in unpacked)  # training rows, test rows

@@ -22,6 +22,9 @@ from rateframe.operators.encoders import frequency_indexer
 from rateframe.operators.models import WEIGHT, aggregate_for_fit
 from rateframe.operators.quantiles import scalar_row
 
+# Into how many pieces a forest's equal training rows are merged at most.
+DRAWN_PIECES = 1_000
+
 
 def code_columns(cols: Sequence[str]) -> list[str]:
     return [f"_{c}_code" for c in cols]
@@ -69,14 +72,26 @@ def fit_level_means(train: DataFrame, col: str, target: str, out: str) -> Pipeli
 def fit_band_forest(train: DataFrame, cols: Sequence[str], label: str, out: str, trees: int, depth: int, seed: int) -> PipelineModel:
     """Random forest on frequency codes; ``out`` is the name of the predicted class."""
     coding = forest_coding(train, cols, label)
-    model = band_forest(coding, trees, depth, seed).fit(spread(coding.transform(train).select("features", "_class")))
+    model = band_forest(coding, trees, depth, seed).fit(forest_rows(coding, train))
     return named_forest(coding, model, out)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Store rows that a fit reads many times, in at least as many partitions as tasks run at once."""
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    return (rows.repartition(slots) if rows.rdd.getNumPartitions() < slots else rows).checkpoint()
+def forest_rows(coding: PipelineModel, train: DataFrame, *also: str) -> DataFrame:
+    """The training rows of a forest, coded, with their weight and the columns named in ``also``.
+
+    A forest draws rows at random for each tree, so equal rows can't become one weighted row.
+    Up to ``DRAWN_PIECES`` equal rows stay single rows; more are merged into that many pieces
+    of nearly equal weight, which are drawn instead. All rows count, but what the fit reads
+    grows with the number of different rows only. The result is stored, since a fit reads it
+    many times."""
+    codes = coding.stages[1].getInputCols()
+    counted = coding.transform(train).groupBy(*codes, "_class", *also).agg(F.count(F.lit(1)).alias("_rows"))
+    cut = counted.withColumn("_pieces", F.least("_rows", F.lit(DRAWN_PIECES)))
+    pieces = cut.select("*", F.explode(F.sequence(F.lit(1), "_pieces")).alias("_piece"))
+    larger = (F.col("_piece") <= F.col("_rows") % F.col("_pieces")).cast("double")
+    weighted = pieces.withColumn(WEIGHT, F.floor(F.col("_rows") / F.col("_pieces")) + larger)
+    slots = train.sparkSession.sparkContext.defaultParallelism
+    return coding.stages[1].transform(weighted).select("features", "_class", WEIGHT, *also).repartition(slots).checkpoint()
 
 
 def forest_coding(train: DataFrame, cols: Sequence[str], label: str) -> PipelineModel:
@@ -88,9 +103,9 @@ def forest_coding(train: DataFrame, cols: Sequence[str], label: str) -> Pipeline
 
 
 def band_forest(coding: PipelineModel, trees: int, depth: int, seed: int) -> RandomForestClassifier:
-    """An unfitted forest with a bin for every code, so no levels merge."""
+    """An unfitted forest for ``forest_rows``, with a bin for every code, so no levels merge."""
     widest = max(len(levels) for levels in coding.stages[0].labelsArray) + 1
-    return RandomForestClassifier(featuresCol="features", labelCol="_class", numTrees=trees, maxDepth=depth, seed=seed,
+    return RandomForestClassifier(featuresCol="features", labelCol="_class", weightCol=WEIGHT, numTrees=trees, maxDepth=depth, seed=seed,
                                   maxBins=max(32, widest))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rateframe.functions.hashing import seeded_bucket
 from rateframe.functions.labels import band_name
-from rateframe.operators.pipelines import band_forest, forest_coding, named_forest, spread
+from rateframe.operators.models import WEIGHT
+from rateframe.operators.pipelines import band_forest, forest_coding, forest_rows, named_forest
 from rateframe.plans import recipes, sql_text
 from rateframe.plans.models import KEY, PARALLEL_FITS, SEED, STRATA, app_model_rows
 from rateframe.sources.tables import survey_rates
@@ -32,12 +33,11 @@ def tune_band_forest(spark: SparkSession, data_dir: str, depths: tuple[int, ...]
     rows = app_model_rows(spark, data_dir, 20).withColumn("band", band_name("obesity_rate"))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     coding = forest_coding(train, STRATA, "band")
-    fold = seeded_bucket(KEY, SEED + 1, FOLDS).alias("fold")
-    coded = spread(coding.transform(train).select("features", "_class", fold))
+    coded = forest_rows(coding, train.withColumn("fold", seeded_bucket(KEY, SEED + 1, FOLDS)), "fold")
     settings = [{"depth": depth, "trees": count} for depth, count in product(sorted(depths), sorted(trees))]
     forest = band_forest(coding, trees[0], depths[0], SEED)
     grid = ParamGridBuilder().addGrid(forest.maxDepth, sorted(depths)).addGrid(forest.numTrees, sorted(trees)).build()
-    accuracy = MulticlassClassificationEvaluator(labelCol="_class", metricName="accuracy")
+    accuracy = MulticlassClassificationEvaluator(labelCol="_class", metricName="accuracy", weightCol=WEIGHT)
     found = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=accuracy, numFolds=FOLDS, foldCol="fold",
                            parallelism=PARALLEL_FITS, seed=SEED).fit(coded)
     means = {(params[forest.maxDepth], params[forest.numTrees]): mean for params, mean in zip(grid, found.avgMetrics, strict=True)}

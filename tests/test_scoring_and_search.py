@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from rateframe.operators import encoders, ordering, stats
+from rateframe.operators.models import WEIGHT
 from rateframe.operators.neighbours import knn_votes
+from rateframe.operators.pipelines import forest_coding, forest_rows
 from rateframe.operators.svm import fit_hinge, fit_one_vs_one
 from rateframe.plans import comparisons, models, recipes, scoring, tuning
 from rateframe.plans.csv_release import load_csv_release
@@ -131,6 +133,14 @@ def test_forest_tuning_chooses_one_setting_and_saves_it(spark, small, scratch):
     assert (saved.getOrDefault("maxDepth"), saved.getNumTrees) == chosen
 
 
+def test_forest_reads_few_pieces_of_many_equal_rows(spark):
+    many, few = spark.range(25_501).selectExpr("'a' AS kind", "'low' AS band"), spark.range(3).selectExpr("'b' AS kind", "'high' AS band")
+    train = many.unionByName(few)
+    coding = forest_coding(train, ["kind"], "band")
+    rows = forest_rows(coding, train).groupBy("_class").agg(F.count("*"), F.sum(WEIGHT), F.min(WEIGHT), F.max(WEIGHT)).orderBy("_class")
+    assert [tuple(row)[1:] for row in rows.collect()] == [(1000, 25_501.0, 25.0, 26.0), (3, 3.0, 1.0, 1.0)]
+
+
 def test_backtest_learns_only_from_earlier_years(spark, small, scratch):
     raw = survey_rates(spark, small)
     whole = {row.year: row for row in tuning.yearly_backtest(spark, small).collect()}

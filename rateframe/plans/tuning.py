@@ -48,7 +48,9 @@ def tune_band_forest(spark: SparkSession, data_dir: str, depths: tuple[int, ...]
         model = band_forest(coding, best["trees"], best["depth"], SEED).fit(coded)
     chosen = named_forest(coding, model, "predicted_band")
     chosen.write().overwrite().save(f"{folder}/model")
-    hits = chosen.transform(test).agg(F.avg((F.col("predicted_band") == F.col("band")).cast("double"))).first()[0]
+    alike = test.groupBy(*STRATA, "band").agg(F.count(F.lit(1)).alias("n"))  # equal strata, equal prediction
+    right = F.when(F.col("predicted_band") == F.col("band"), F.col("n")).otherwise(0)
+    hits = chosen.transform(alike).agg(F.sum(right) / F.sum("n")).first()[0]
     return spark.createDataFrame(
         [(own["depth"], own["trees"], float(means[own["depth"], own["trees"]]), own == best, hits if own == best else None) for own in settings],
         "depth int, trees int, mean_accuracy double, chosen boolean, test_accuracy double")

@@ -185,6 +185,13 @@ def test_csv_release_equals_the_table_whatever_its_column_order(spark, odd, scra
     assert cleaned.exceptAll(again).count() == again.exceptAll(cleaned).count() == 0
 
 
+def test_files_that_cannot_be_split_are_read_by_a_task_each(spark, small, scratch):
+    files = 5 * spark.sparkContext.defaultParallelism
+    survey_rates(spark, small).limit(10 * files).repartition(files).write.option("header", True).option("escape", '"').csv(f"{scratch}/file")
+    loaded = load_csv_release(spark, f"{scratch}/file", f"{scratch}/release")
+    assert len(loaded.inputFiles()) == files and loaded.count() == 10 * files
+
+
 def test_csv_without_a_declared_column_stops(spark, scratch):
     rows = spark.range(3).selectExpr("id AS RecordID", "id AS YearStart")
     rows.write.option("header", True).csv(f"{scratch}/file")
